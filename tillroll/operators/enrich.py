@@ -14,10 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Row bound under which a dimension may be broadcast by ``broadcast_if_bounded``.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
 def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
     return F.broadcast(df) if broadcast else df
 
 
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it provably holds at most ``max_rows`` rows.
+
+    The proof counts at most ``max_rows + 1`` rows (the limit stops the scan
+    early), so the check costs little even on a large table; larger tables
+    are returned unhinted and joined by shuffle.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def dimension(df: DataFrame, key_as: str, columns: dict[str, str]) -> DataFrame:
     """Selects ``id`` as ``key_as`` and renames ``columns`` (old -> new) so
     joined columns never clash with the fact table's."""
