@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tillroll.operators.store import write_table
 from tillroll.session import fresh_dir
 from tillroll.sources.feed import (STRICT_FEEDS, accepted, parse_permissive, parse_strict,
-                                   reject_reason_any_feed)
+                                   reject_reason_any_feed, with_fields)
 from tillroll.sources.schemas import FEEDS
 from tillroll.sources.tables import Tables
 
@@ -30,16 +30,16 @@ def ingest_strict(landing: DataFrame, feed: str) -> DataFrame:
 
 def quarantine_rejected_lines(landing: DataFrame, feeds=STRICT_FEEDS) -> DataFrame:
     """Every landing row of ``feeds`` rejected by strict parsing, with its reason."""
-    reason = reject_reason_any_feed(F.col("feed"), F.col("line"))
-    return (landing.where(F.col("feed").isin(*feeds))
+    reason = reject_reason_any_feed(F.col("feed"), F.col("_fields"))
+    return (with_fields(landing.where(F.col("feed").isin(*feeds)))
             .select("source_file", "line_no", "feed", "line", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
 def ingest_reject_counts(landing: DataFrame, feeds=STRICT_FEEDS) -> DataFrame:
     """Per strict feed: lines accepted, rejected for a bad value and for field count."""
-    reason = reject_reason_any_feed(F.col("feed"), F.col("line"))
-    return (landing.where(F.col("feed").isin(*feeds))
+    reason = reject_reason_any_feed(F.col("feed"), F.col("_fields"))
+    return (with_fields(landing.where(F.col("feed").isin(*feeds)).select("feed", "line"))
             .select("feed", reason.alias("reason"))
             .groupBy("feed")
             .agg(F.count_if(F.col("reason").isNull()).alias("accepted"),
@@ -50,9 +50,10 @@ def ingest_reject_counts(landing: DataFrame, feeds=STRICT_FEEDS) -> DataFrame:
 def landing_file_summary(landing: DataFrame) -> DataFrame:
     """Per landing file: feed, line count, last line number, arrival window and
     strictly rejected lines (NULL for feeds that are not parsed strictly)."""
-    reason = reject_reason_any_feed(F.col("feed"), F.col("line"))
+    reason = reject_reason_any_feed(F.col("feed"), F.col("_fields"))
     feed = F.min("feed")
-    return (landing.select("source_file", "feed", "line_no", "received_at", reason.alias("reason"))
+    return (with_fields(landing)
+            .select("source_file", "feed", "line_no", "received_at", reason.alias("reason"))
             .groupBy("source_file")
             .agg(feed.alias("feed"),
                  F.count(F.lit(1)).alias("lines"),

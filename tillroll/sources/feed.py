@@ -43,19 +43,23 @@ def _split(text: Column) -> Column:
     return F.split(text, FIELD_SEPARATOR, -1)
 
 
-def strict_columns(line: Column, schema: T.StructType) -> tuple[list[Column], Column]:
-    """Typed field columns and the reject reason of ``line`` under the strict rules.
+def with_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Adds ``_fields``, the split of ``line``, computed once per row."""
+    return df.withColumn("_fields", _split(F.col(line)))
+
+
+def strict_columns(fields: Column, schema: T.StructType) -> tuple[list[Column], Column]:
+    """Typed field columns and the reject reason of a line's ``fields`` under
+    the strict rules.
 
     The reason is NULL for an accepted line, ``'arity'`` when the field count
     differs from the schema's (blank lines included) and ``'type'`` when a
     typed field fails its test.
     """
-    fields = _split(line)
     values = []
     checks = []
     for i, field in enumerate(schema.fields):
-        raw = F.get(fields, i)
-        value = convert(raw, _type_name(field.dataType))
+        value = convert(F.get(fields, i), _type_name(field.dataType))
         values.append(value.alias(field.name))
         if not isinstance(field.dataType, T.StringType):
             checks.append(value.isNotNull())
@@ -72,9 +76,9 @@ def parse_strict(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINEAGE)
     ``line`` and ``reject_reason``.
     """
     schema = FEEDS[feed]
-    values, reason = strict_columns(F.col("line"), schema)
-    return (landing.where(F.col("feed") == feed)
-            .select(*keep, *values, "line", reason.alias("reject_reason")))
+    values, reason = strict_columns(F.col("_fields"), schema)
+    split = with_fields(landing.where(F.col("feed") == feed).select(*keep, "line"))
+    return split.select(*keep, *values, "line", reason.alias("reject_reason"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -85,14 +89,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull())
 
 
-def reject_reason_any_feed(feed: Column, line: Column) -> Column:
-    """Strict reject reason of a line for whichever strict feed it belongs to.
-
-    NULL for accepted lines and for feeds that are not validated strictly.
-    """
+def reject_reason_any_feed(feed: Column, fields: Column) -> Column:
+    """Strict reject reason of a line's ``fields`` for whichever strict feed it
+    belongs to; NULL for accepted lines and for feeds not validated strictly."""
     result = None
     for name in STRICT_FEEDS:
-        _, reason = strict_columns(line, FEEDS[name])
+        _, reason = strict_columns(fields, FEEDS[name])
         result = F.when(feed == name, reason) if result is None else result.when(feed == name, reason)
     return result
 
@@ -107,13 +109,13 @@ def parse_permissive(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINE
     """
     schema = FEEDS[feed]
     body = drop_trailing_cr(F.col("line"))
-    fields = _split(F.col("_body"))
-    values = []
+    fields = F.col("_fields")
+    cleaned = []
     for i, field in enumerate(schema.fields):
         raw = unquote(F.get(fields, i))
-        raw = F.when(raw != "", raw)
-        values.append(convert(raw, _type_name(field.dataType)).alias(field.name))
-    return (landing.where(F.col("feed") == feed)
-            .select(*keep, body.alias("_body"))
-            .where(F.col("_body") != "")
-            .select(*keep, *values))
+        cleaned.append(F.when(raw != "", raw).alias(field.name))
+    values = [convert(F.col(f.name), _type_name(f.dataType)).alias(f.name) for f in schema.fields]
+    split = with_fields(landing.where(F.col("feed") == feed)
+                        .select(*keep, body.alias("_body"))
+                        .where(F.col("_body") != ""), "_body")
+    return split.select(*keep, *cleaned).select(*keep, *values)
