@@ -25,11 +25,12 @@ def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it provably holds at most ``max_rows`` rows.
 
-    The proof counts at most ``max_rows + 1`` rows (the limit stops the scan
-    early), so the check costs little even on a large table; larger tables
-    are returned unhinted and joined by shuffle.
+    The proof is a distributed count (a partial aggregate; for a Parquet table
+    without filters it is answered from file metadata), so it costs little
+    even on a large table.  Larger tables are returned unhinted and joined by
+    shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
