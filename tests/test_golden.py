@@ -136,3 +136,22 @@ def test_rank_has_gaps_and_nulls_last(spark):
                                   "customer_id bigint, product_id bigint, number_of_products int")
     got = {(r[0], r[1]): r[3] for r in A.product_rank_by_customer(lines).collect()}
     assert got == {(1, 1): 1, (1, 2): 1, (1, 3): 3, (1, 4): 4, (2, 1): 1}
+
+
+def test_co_purchase_chunks_do_not_change_counts(spark):
+    # Made-up baskets: one large order, repeated lines and a NULL product.
+    rows = [(1, p) for p in range(1, 40)] + [(1, 5), (2, 1), (2, 2), (2, None), (3, 2), (3, 1), (3, 1), (4, 7)]
+    lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    expected = {}
+    baskets = {}
+    for order, product in rows:
+        if product is not None:
+            baskets.setdefault(order, set()).add(product)
+    for products in baskets.values():
+        for a in products:
+            for b in products:
+                if a < b:
+                    expected[(a, b)] = expected.get((a, b), 0) + 1
+    for chunk in (1, 3, 1000):
+        got = {(r[0], r[1]): r[2] for r in A.product_co_purchase_counts(lines, chunk_products=chunk).collect()}
+        assert got == expected

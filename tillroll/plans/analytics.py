@@ -180,18 +180,27 @@ def repeat_purchase_pairs(order_lines: DataFrame, status: str = DELIVERED, min_o
             .where(F.col("orders") >= min_orders))
 
 
-def product_co_purchase_counts(order_lines: DataFrame) -> DataFrame:
+def product_co_purchase_counts(order_lines: DataFrame, chunk_products: int = 1000) -> DataFrame:
     """Number of orders containing each pair of different products (a < b).
 
-    Lines are first reduced to distinct (order, product) pairs.  The pairs of
-    an order are its contribution to the result, so they are generated by an
-    equi-join on the order id; adaptive execution splits an order that holds
-    many products across tasks, and the pair counts are combined map-side.
+    Lines are first reduced to distinct (order, product) pairs; the pairs of
+    an order are its contribution to the result and come from an equi-join on
+    the order id.  An order with m distinct products is cut into
+    ceil(m / ``chunk_products``) chunks by a hash of the first product, and
+    its rows are replicated once per chunk on the other side, so every
+    (order, chunk) task emits at most ``chunk_products`` x m pairs and one
+    very large order is spread over many tasks.  Each pair of an order is
+    still produced exactly once; pair counts are combined map-side.
     """
     baskets = order_lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    left = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    right = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    return (left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
+    chunks = (baskets.groupBy("order_id")
+              .agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_products)).cast("int").alias("_chunks")))
+    sized = baskets.join(chunks, "order_id")
+    left = sized.select("order_id", F.col("product_id").alias("product_a"),
+                        F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int").alias("_chunk"))
+    right = sized.select("order_id", F.col("product_id").alias("product_b"),
+                         F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
+    return (left.join(right, ["order_id", "_chunk"]).where(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
 
 
