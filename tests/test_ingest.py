@@ -97,3 +97,13 @@ def test_written_ingestion_adds_up(spark, dirty_landing, tmp_path):
     assert counts == {"accepted": 6, "arity": 5, "type": 6}
     assert I.read_accepted(spark, path, "orders").count() == 6
     assert I.read_quarantined(spark, path).where(F.col("reason") == "type").count() == 6
+
+
+def test_date_roll_over_option(spark):
+    from tillroll.functions.parse import strict_date
+    texts = ["2019-02-30", "2019-06-31", "2020-02-29", "2019-1-5", "2019-13-01", "2019-01-32", "2019-01-05 10:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(strict_date(F.col("t")), strict_date(F.col("t"), roll_over=True)).collect()]
+    assert got == [
+        (None, dt.date(2019, 3, 2)), (None, dt.date(2019, 7, 1)), (dt.date(2020, 2, 29), dt.date(2020, 2, 29)),
+        (dt.date(2019, 1, 5), dt.date(2019, 1, 5)), (None, None), (None, None), (None, None)]

@@ -68,3 +68,19 @@ def test_refresh_in_steps_and_after_a_stop(spark, sf_tiny, tmp_path):
     assert store.refresh(records, t.products) == 0
     assert_same_rows(rows_of_spark(store.table()), rows_of_spark(_daily_spend_expected(spark, t, landing)))
     assert store.applied_files().select("source_file").distinct().count() == len(files)
+
+
+def test_refresh_rewrites_only_its_months_under_static_overwrite(spark, sf_tiny, tmp_path):
+    t = Tables(spark, sf_tiny)
+    records = accepted(parse_strict(t.landing, "orders", keep=("source_file", "line_no", "received_at")))
+    store = U.DailySpendStore(spark, str(tmp_path / "store"))
+    store.initialize(t.order_lines, t.products)
+    before = store.table().count()
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        store.refresh(records, t.products)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert store.table().count() >= before
+    assert_same_rows(rows_of_spark(store.table()), rows_of_spark(_daily_spend_expected(spark, t, t.landing)))

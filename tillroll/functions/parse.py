@@ -39,12 +39,21 @@ def strict_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT) | text.isin(*SPECIAL_DOUBLES), text.try_cast("double"))
 
 
-def strict_date(text: Column) -> Column:
+def strict_date(text: Column, roll_over: bool = False) -> Column:
     """DATE when ``text`` is ``yyyy-m-d`` naming a real calendar day, else NULL.
 
-    Impossible days such as ``2019-02-30`` give NULL rather than rolling over.
+    Impossible days such as ``2019-02-30`` give NULL.  With ``roll_over`` they
+    are counted on from the first of the month instead (``2019-02-30`` is
+    ``2019-03-02``, ``2019-06-31`` is ``2019-07-01``), as lenient date parsers
+    do; months outside 1..12 and days outside 1..31 stay NULL.
     """
-    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
+    if not roll_over:
+        return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
+    parts = F.split(text, "-")
+    year, month, day = (F.get(parts, i).try_cast("int") for i in range(3))
+    first = F.make_date(year, month, F.lit(1))
+    in_range = month.between(1, 12) & day.between(1, 31)
+    return F.when(text.rlike(DATE_TEXT) & in_range, F.date_add(first, day - 1))
 
 
 def text_field(text: Column) -> Column:
