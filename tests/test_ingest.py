@@ -107,3 +107,9 @@ def test_date_roll_over_option(spark):
     assert got == [
         (None, dt.date(2019, 3, 2)), (None, dt.date(2019, 7, 1)), (dt.date(2020, 2, 29), dt.date(2020, 2, 29)),
         (dt.date(2019, 1, 5), dt.date(2019, 1, 5)), (None, None), (None, None), (None, None)]
+
+
+def test_strict_parse_can_roll_dates_over(dirty_landing):
+    rows = {r["line_no"]: r for r in parse_strict(dirty_landing, "orders", roll_over_dates=True).collect()}
+    assert rows[6]["reject_reason"] is None and rows[6]["order_date"] == dt.date(2018, 7, 1)
+    assert rows[14]["reject_reason"] == "type"

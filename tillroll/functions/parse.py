@@ -71,8 +71,10 @@ CONVERTERS = {
 }
 
 
-def convert(text: Column, type_name: str) -> Column:
+def convert(text: Column, type_name: str, roll_over_dates: bool = False) -> Column:
     """Converts ``text`` to the Spark type named ``type_name`` by the strict rules."""
+    if type_name == "date":
+        return strict_date(text, roll_over_dates)
     return CONVERTERS[type_name](text)
 
 

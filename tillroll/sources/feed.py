@@ -48,18 +48,20 @@ def with_fields(df: DataFrame, line: str = "line") -> DataFrame:
     return df.withColumn("_fields", _split(F.col(line)))
 
 
-def strict_columns(fields: Column, schema: T.StructType) -> tuple[list[Column], Column]:
+def strict_columns(fields: Column, schema: T.StructType,
+                   roll_over_dates: bool = False) -> tuple[list[Column], Column]:
     """Typed field columns and the reject reason of a line's ``fields`` under
     the strict rules.
 
     The reason is NULL for an accepted line, ``'arity'`` when the field count
     differs from the schema's (blank lines included) and ``'type'`` when a
-    typed field fails its test.
+    typed field fails its test.  ``roll_over_dates`` counts impossible days
+    on from the first of the month instead of rejecting them.
     """
     values = []
     checks = []
     for i, field in enumerate(schema.fields):
-        value = convert(F.get(fields, i), _type_name(field.dataType))
+        value = convert(F.get(fields, i), _type_name(field.dataType), roll_over_dates)
         values.append(value.alias(field.name))
         if not isinstance(field.dataType, T.StringType):
             checks.append(value.isNotNull())
@@ -69,14 +71,15 @@ def strict_columns(fields: Column, schema: T.StructType) -> tuple[list[Column],
     return values, reason
 
 
-def parse_strict(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINEAGE) -> DataFrame:
+def parse_strict(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINEAGE,
+                 roll_over_dates: bool = False) -> DataFrame:
     """Rows of ``feed`` with typed fields and ``reject_reason`` (NULL when accepted).
 
     Returns ``keep`` lineage columns, the feed schema's columns, the original
     ``line`` and ``reject_reason``.
     """
     schema = FEEDS[feed]
-    values, reason = strict_columns(F.col("_fields"), schema)
+    values, reason = strict_columns(F.col("_fields"), schema, roll_over_dates)
     split = with_fields(landing.where(F.col("feed") == feed).select(*keep, "line"))
     return split.select(*keep, *values, "line", reason.alias("reject_reason"))
 
