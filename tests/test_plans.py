@@ -7,6 +7,7 @@ import io
 import pytest
 
 from tillroll.plans import analytics, estimates, ingest, operator_jobs, quality, reports
+from tests.compare import assert_same_rows, rows_of_spark
 
 # Jobs that only build a plan (the writing runners are left out).
 READ_ONLY_JOBS = (
@@ -63,3 +64,30 @@ def test_distinct_count_is_two_level(spark, sf_tiny):
 def test_no_window_over_raw_lines_for_favourites(spark, sf_tiny):
     plan = plan_text(reports.run_favorite_product_by_customer(spark, sf_tiny))
     assert "Window" not in plan
+
+
+SHUFFLE_JOIN_JOBS = [reports.run_daily_spend_by_customer, reports.run_delivered_spend_stats,
+                     reports.run_favorite_product_by_customer, reports.run_order_status_history,
+                     analytics.run_running_quantity_by_customer_product, analytics.run_product_rank_by_customer,
+                     analytics.run_product_co_purchase_counts, analytics.run_first_orders_per_customer,
+                     quality.run_customers_without_orders]
+
+
+@pytest.mark.parametrize("job", SHUFFLE_JOIN_JOBS, ids=[j.__name__ for j in SHUFFLE_JOIN_JOBS])
+def test_same_result_with_shuffle_joins(spark, sf_tiny, job):
+    """Dimensions too large to broadcast are shuffle-joined with the same result."""
+    expected = rows_of_spark(job(spark, sf_tiny))
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = job(spark, sf_tiny)
+        assert "BroadcastHashJoin" not in plan_text(df, "simple")
+        assert_same_rows(rows_of_spark(df), expected)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
