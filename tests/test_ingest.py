@@ -20,6 +20,8 @@ CASES = [
     (I.run_scan_customers_permissive, I.SCAN_CUSTOMERS_PERMISSIVE_SQL),
     (I.run_scan_products_permissive, I.SCAN_PRODUCTS_PERMISSIVE_SQL),
     (I.run_scan_shipments_permissive, I.SCAN_SHIPMENTS_PERMISSIVE_SQL),
+    (I.run_resent_feed_files, I.RESENT_FEED_FILES_SQL),
+    (I.run_feed_lateness_by_file, I.FEED_LATENESS_BY_FILE_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (Q.run_customers_without_orders, Q.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (Q.run_status_value_profile, Q.STATUS_VALUE_PROFILE_SQL),
     (Q.run_shipments_for_unknown_orders, Q.SHIPMENTS_FOR_UNKNOWN_ORDERS_SQL),
+    (Q.run_customer_status_profile, Q.CUSTOMER_STATUS_PROFILE_SQL),
     (A.run_volume_with_delivered_count, A.VOLUME_WITH_DELIVERED_COUNT_SQL),
     (A.run_running_quantity_by_customer_product, A.RUNNING_QUANTITY_BY_CUSTOMER_PRODUCT_SQL),
     (A.run_product_rank_by_customer, A.PRODUCT_RANK_BY_CUSTOMER_SQL),

@@ -246,3 +246,75 @@ SCAN_ORDERS_PERMISSIVE_SQL = permissive_sql("orders")
 SCAN_CUSTOMERS_PERMISSIVE_SQL = permissive_sql("customers")
 SCAN_PRODUCTS_PERMISSIVE_SQL = permissive_sql("products")
 SCAN_SHIPMENTS_PERMISSIVE_SQL = permissive_sql("orders_info")
+
+
+# --- feed file checks --------------------------------------------------------------
+
+RESEND_SUFFIX = "-resend.tsv"
+LATE_AFTER_DAYS = 7
+
+
+def resent_feed_files(landing: DataFrame, suffix: str = RESEND_SUFFIX) -> DataFrame:
+    """Per file delivered again under a name ending in ``suffix``: its original,
+    both line counts, how many lines equal the original's line of the same
+    number, and whether the two files are identical."""
+    original_name = F.concat(F.expr(f"substring(source_file, 1, length(source_file) - {len(suffix)})"), F.lit(".tsv"))
+    resent = (landing.where(F.col("source_file").endswith(suffix))
+              .select("source_file", original_name.alias("original_file"), "line_no", "line"))
+    originals = landing.select(F.col("source_file").alias("original_file"), "line_no",
+                               F.col("line").alias("original_line"))
+    matched = resent.join(originals, ["original_file", "line_no"], "left")
+    per_file = (matched.groupBy("source_file", "original_file")
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.count_if(F.col("line") == F.col("original_line")).alias("matching_lines")))
+    original_sizes = (landing.groupBy(F.col("source_file").alias("original_file"))
+                      .agg(F.count(F.lit(1)).alias("original_lines")))
+    return (per_file.join(original_sizes, "original_file", "left")
+            .select("source_file", "original_file", "lines", "original_lines", "matching_lines",
+                    F.coalesce((F.col("lines") == F.col("original_lines"))
+                               & (F.col("matching_lines") == F.col("lines")), F.lit(False)).alias("identical")))
+
+
+def feed_lateness_by_file(landing: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per order feed file: accepted lines, lines arriving more than
+    ``late_after_days`` after their order date, and the largest lag in days."""
+    records = accepted(parse_strict(landing, "orders"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    lag = F.datediff(utc_day, F.col("order_date"))
+    return (records.select("source_file", lag.alias("lag_days"))
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("accepted_lines"),
+                 F.count_if(F.col("lag_days") > late_after_days).alias("late_lines"),
+                 F.max("lag_days").alias("max_lag_days")))
+
+
+def run_resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resent_feed_files(Tables(spark, data_dir).landing)
+
+
+def run_feed_lateness_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_lateness_by_file(Tables(spark, data_dir).landing)
+
+
+RESENT_FEED_FILES_SQL = """
+WITH r AS (SELECT source_file, substr(source_file, 1, length(source_file) - 11) || '.tsv' AS original_file,
+                  line_no, line
+           FROM landing_lines WHERE suffix(source_file, '-resend.tsv')),
+m AS (SELECT r.source_file, r.original_file, COUNT(*) AS lines,
+             COUNT(*) FILTER (WHERE r.line = o.line) AS matching_lines
+      FROM r LEFT JOIN landing_lines o ON o.source_file = r.original_file AND o.line_no = r.line_no
+      GROUP BY r.source_file, r.original_file),
+s AS (SELECT source_file AS original_file, COUNT(*) AS original_lines FROM landing_lines GROUP BY source_file)
+SELECT m.source_file, m.original_file, m.lines, s.original_lines, m.matching_lines,
+       COALESCE(m.lines = s.original_lines AND m.matching_lines = m.lines, FALSE) AS identical
+FROM m LEFT JOIN s USING (original_file)
+"""
+
+FEED_LATENESS_BY_FILE_SQL = f"""
+SELECT source_file, COUNT(*) AS accepted_lines,
+       COUNT(*) FILTER (WHERE lag_days > 7) AS late_lines, MAX(lag_days) AS max_lag_days
+FROM (SELECT source_file,
+             CAST(date_diff('day', order_date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS lag_days
+      FROM ({strict_parse_sql('orders')}) AS s WHERE reason IS NULL) AS l
+GROUP BY source_file
+"""

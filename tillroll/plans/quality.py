@@ -18,6 +18,8 @@ from tillroll.sources.tables import Tables
 
 # Order statuses that are spelled as the business defines them.
 CANONICAL_STATUSES = ("delivered", "canceled", "shipped", "processing", "returned")
+# Account states of the customer register as the business defines them.
+CANONICAL_ACCOUNT_STATES = ("active", "blocked", "deleted")
 
 
 def _known(keys: DataFrame, key: str, flag: str) -> DataFrame:
@@ -96,6 +98,14 @@ def status_value_profile(order_lines: DataFrame, canonical=CANONICAL_STATUSES) -
             .withColumn("canonical", F.coalesce(F.col("status").isin(*canonical), F.lit(False))))
 
 
+def customer_status_profile(customers: DataFrame, canonical=CANONICAL_ACCOUNT_STATES) -> DataFrame:
+    """Every exact account-state spelling of the register with its rows, distinct
+    ids and whether it is canonical."""
+    return (customers.groupBy("status")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("customers"))
+            .withColumn("canonical", F.coalesce(F.col("status").isin(*canonical), F.lit(False))))
+
+
 def shipments_for_unknown_orders(shipments: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Shipment rows whose id is the order id of no order line."""
     return shipments.join(distinct_keys(order_lines, "order_id", "id"), "id", "left_anti")
@@ -146,6 +156,10 @@ def run_status_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_value_profile(Tables(spark, data_dir).order_lines)
 
 
+def run_customer_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_status_profile(Tables(spark, data_dir).customers)
+
+
 def run_shipments_for_unknown_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return shipments_for_unknown_orders(t.shipments, t.order_lines)
@@ -210,3 +224,9 @@ SHIPMENTS_FOR_UNKNOWN_ORDERS_SQL = """
 SELECT * FROM order_shipments s
 WHERE NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.order_id = s.id)
 """
+
+CUSTOMER_STATUS_PROFILE_SQL = """
+SELECT status, COUNT(*) AS rows, COUNT(DISTINCT id) AS customers,
+       COALESCE(status IN ('active', 'blocked', 'deleted'), FALSE) AS canonical
+FROM shop_customers GROUP BY status
+"""
