@@ -135,7 +135,7 @@ TABLE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", TABLE_CASES, ids=[c[0].__name__ for c in TABLE_CASES])
-def test_stream_over_table_matches_sql(spark, sf_small, job, sql):
-    expected = rows_of_duck(duck_connection(sf_small), sql)
+def test_stream_over_table_matches_sql(spark, sample_dir, job, sql):
+    expected = rows_of_duck(duck_connection(sample_dir), sql)
     assert expected
-    assert_same_rows(rows_of_spark(job(spark, sf_small)), expected)
+    assert_same_rows(rows_of_spark(job(spark, sample_dir)), expected)
