@@ -84,3 +84,18 @@ def test_refresh_rewrites_only_its_months_under_static_overwrite(spark, sf_tiny,
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     assert store.table().count() >= before
     assert_same_rows(rows_of_spark(store.table()), rows_of_spark(_daily_spend_expected(spark, t, t.landing)))
+
+
+def test_clustered_fact_table_gives_the_same_report(spark, sf_small, tmp_path):
+    import shutil
+    from tillroll.operators.store import write_clustered
+    from tillroll.plans import reports as R
+    folder = tmp_path / "clustered"
+    folder.mkdir()
+    for name in ("shop_customers", "catalog_products"):
+        shutil.copy(f"{sf_small}/{name}.parquet", folder / f"{name}.parquet")
+    t = Tables(spark, sf_small)
+    write_clustered(t.order_lines, str(folder / "order_lines.parquet"), "order_date", 8)
+    assert len(list((folder / "order_lines.parquet").glob("*.parquet"))) >= 2
+    assert_same_rows(rows_of_spark(R.run_delivered_spend_stats(spark, str(folder))),
+                     rows_of_spark(R.run_delivered_spend_stats(spark, sf_small)))

@@ -60,3 +60,16 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
         if version is None:
             raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(version_path(root, version))
+
+
+def write_clustered(df: DataFrame, path: str, column: str, files: int) -> str:
+    """Writes ``df`` as about ``files`` Parquet files, each holding one range of
+    ``column`` and sorted by it.
+
+    Every file and row group then covers a narrow range of ``column``, so a
+    filter on it (a period of order dates, say) is answered from Parquet
+    statistics without reading the other files; the query needs no change.
+    """
+    (df.repartitionByRange(files, column).sortWithinPartitions(column)
+     .write.mode("overwrite").parquet(path))
+    return path
