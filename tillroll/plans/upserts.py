@@ -93,6 +93,12 @@ def daily_spend_rows(lines: DataFrame, products: DataFrame) -> DataFrame:
             .withColumn("month", F.trunc("order_date", "month")))
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rows range-partitioned by (month, customer), so each write task covers
+    one or two months and a month partition gets few, large files."""
+    return rows.repartitionByRange(F.col("month"), F.col("customer_id"))
+
+
 class DailySpendStore:
     """A per-customer daily spend table kept current from order feed files.
 
@@ -147,7 +153,7 @@ class DailySpendStore:
     def initialize(self, order_lines: DataFrame, products: DataFrame) -> None:
         """Builds the table from the stored order lines (overwrites a partial build)."""
         rows = daily_spend_rows(order_lines.select(*ORDER_LINES.fieldNames()), products)
-        rows.write.mode("overwrite").partitionBy("month").parquet(self._path("spend"))
+        _by_month(rows).write.mode("overwrite").partitionBy("month").parquet(self._path("spend"))
         self._log("initial", "initialized")
 
     def _pending_runs(self) -> list[str]:
@@ -191,7 +197,11 @@ class DailySpendStore:
         if file_count == 0:
             return None, 0
         new_records = feed_records.join(files.select("source_file"), "source_file", "left_semi")
-        delta = daily_spend_rows(new_records.select(*ORDER_LINES.fieldNames()), products)
+        # The delta is written once and read back: months and merge reuse it
+        # without parsing the feed again.
+        (daily_spend_rows(new_records.select(*ORDER_LINES.fieldNames()), products)
+         .write.mode("overwrite").parquet(self._path("staged", f"delta-{run}")))
+        delta = self.spark.read.parquet(self._path("staged", f"delta-{run}"))
         # Touched months: at most one row per calendar month.
         months = [r["month"] for r in delta.select("month").distinct().collect()]
         touched = F.col("month").isin(*[m for m in months if m is not None])
@@ -201,7 +211,7 @@ class DailySpendStore:
         merged = (old.select("customer_id", "order_date", "total_price", "month").unionByName(delta)
                   .groupBy("customer_id", "order_date", "month")
                   .agg(F.sum("total_price").alias("total_price")))
-        merged.write.mode("overwrite").parquet(self._path("staged", f"run={run}"))
+        _by_month(merged).write.mode("overwrite").parquet(self._path("staged", f"run={run}"))
         self._log(run, "staged")
         return run, file_count
 
