@@ -36,6 +36,8 @@ def test_latest_record_wins(spark):
     base = spark.createDataFrame([(1, "Old", 5.0, 1), (1, "Old", 5.0, 1), (2, "Keep", 7.0, 2)],
                                  "id bigint, name string, price double, number_of_products int")
     t0 = dt.datetime(2020, 1, 1)
+    # Made-up product feed lines: two records for id 1 at the same time, an
+    # older one, a later rejected one and a new id.
     lines = [("a.tsv", 1, "products", t0, "1\tFirst\t1.5\t3"),
              ("b.tsv", 1, "products", t0, "1\tSecond\t2.5\t4"),
              ("a.tsv", 2, "products", t0 - dt.timedelta(hours=1), "1\tEarlier\t9\t9"),

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.sources.feed import accepted, parse_strict, rejected
 from tillroll.sources.schemas import LANDING_LINES, ORDER_LINES
 from tillroll.sources.tables import table_path
+from tillroll.sources.text import numbered_lines, whole_files
 
 ORDER_COLUMNS = ORDER_LINES.fieldNames()
 LATE_AFTER_DAYS = 7
@@ -40,6 +41,17 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def feed_file_stream(spark: SparkSession, path: str, feed: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming landing rows read straight from feed files arriving under
+    ``path``, each file numbered line by line (see ``read_feed_files``)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = whole_files(reader.text(path, wholetext=True, recursiveFileLookup=True))
+    return numbered_lines(files).select("source_file", "line_no", F.lit(feed).alias("feed"), "received_at", "line")
+
+
 def landing_table_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the stored landing table of ``data_dir`` (a file or a folder)."""
     return landing_stream(spark, table_path(data_dir, "landing_lines") + "*", max_files_per_trigger)
