@@ -40,6 +40,7 @@ CASES = [
     (A.run_product_type_revenue, A.PRODUCT_TYPE_REVENUE_SQL),
     (A.run_order_totals, A.ORDER_TOTALS_SQL),
     (A.run_top_k_products_by_quantity, A.TOP_K_PRODUCTS_BY_QUANTITY_SQL),
+    (A.run_customer_cohort_retention, A.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 

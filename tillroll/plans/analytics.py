@@ -249,6 +249,23 @@ def top_k_products_by_quantity(order_lines: DataFrame, k: int = 10, status: str
     return top_k(totals, [F.col("quantity").desc(), F.col("product_id").asc()], k)
 
 
+def customer_cohort_retention(order_lines: DataFrame) -> DataFrame:
+    """Customers by the week (Monday) of their first order: for each later week,
+    how many of the cohort ordered, beside the cohort's size.
+
+    Lines are first reduced to distinct (customer, week) pairs, so a customer
+    with many lines contributes one row per active week.
+    """
+    weeks = (order_lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+             .select("customer_id", F.date_trunc("week", "order_date").cast("date").alias("week")).distinct())
+    firsts = weeks.groupBy("customer_id").agg(F.min("week").alias("cohort_week"))
+    active = (weeks.join(firsts, "customer_id")
+              .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+              .groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("customers")))
+    sizes = active.where(F.col("weeks_since") == 0).select("cohort_week", F.col("customers").alias("cohort_size"))
+    return active.join(sizes, "cohort_week")
+
+
 # --- runners -------------------------------------------------------------------
 
 def run_volume_with_delivered_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,6 +364,10 @@ def run_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_totals(t.order_lines, t.products)
 
 
+def run_customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_cohort_retention(Tables(spark, data_dir).order_lines)
+
+
 def run_top_k_products_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_products_by_quantity(Tables(spark, data_dir).order_lines)
 
@@ -526,3 +547,13 @@ FROM (SELECT product_id, CAST(SUM(number_of_products) AS BIGINT) AS quantity
       GROUP BY product_id HAVING SUM(number_of_products) IS NOT NULL) AS t
 ORDER BY quantity DESC, product_id LIMIT 10
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH cw AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', order_date) AS DATE) AS week
+            FROM order_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, MIN(week) AS cohort_week FROM cw GROUP BY customer_id),
+g AS (SELECT f.cohort_week, CAST((cw.week - f.cohort_week) / 7 AS INTEGER) AS weeks_since, COUNT(*) AS customers
+      FROM cw JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT g.cohort_week, g.weeks_since, g.customers, s.customers AS cohort_size
+FROM g JOIN (SELECT cohort_week, customers FROM g WHERE weeks_since = 0) AS s USING (cohort_week)
+"""
