@@ -253,13 +253,13 @@ def customer_cohort_retention(order_lines: DataFrame) -> DataFrame:
     """Customers by the week (Monday) of their first order: for each later week,
     how many of the cohort ordered, beside the cohort's size.
 
-    Lines are first reduced to distinct (customer, week) pairs, so a customer
-    with many lines contributes one row per active week.
+    Each customer's set of active weeks is gathered in one shuffle by customer;
+    the set is bounded by the calendar (a few hundred weeks), not by the
+    customer's number of lines, and it is combined map-side.
     """
     weeks = (order_lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-             .select("customer_id", F.date_trunc("week", "order_date").cast("date").alias("week")).distinct())
-    firsts = weeks.groupBy("customer_id").agg(F.min("week").alias("cohort_week"))
-    active = (weeks.join(firsts, "customer_id")
+             .groupBy("customer_id").agg(F.collect_set(F.trunc("order_date", "week")).alias("weeks")))
+    active = (weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
               .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
               .groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("customers")))
     sizes = active.where(F.col("weeks_since") == 0).select("cohort_week", F.col("customers").alias("cohort_size"))
