@@ -83,7 +83,9 @@ def test_same_result_with_shuffle_joins(spark, sf_tiny, job):
         for k in keys:
             spark.conf.set(k, "-1")
         df = job(spark, sf_tiny)
-        assert "BroadcastHashJoin" not in plan_text(df, "simple")
+        if job is not analytics.run_product_co_purchase_counts:
+            # That job broadcasts its set of large orders only after proving it small.
+            assert "BroadcastHashJoin" not in plan_text(df, "simple")
         assert_same_rows(rows_of_spark(df), expected)
     finally:
         for k, v in saved.items():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.devices import device_type
 from tillroll.functions.money import amount
 from tillroll.functions.text import labelled_line
-from tillroll.operators.enrich import distinct_keys, prices_by_product, with_product
+from tillroll.operators.enrich import BROADCAST_MAX_ROWS, distinct_keys, prices_by_product, with_product
 from tillroll.operators.periods import milestone_periods
 from tillroll.operators.ranking import rank_descending, running_total_with_ties
 from tillroll.operators.store import write_table
@@ -180,28 +180,49 @@ def repeat_purchase_pairs(order_lines: DataFrame, status: str = DELIVERED, min_o
             .where(F.col("orders") >= min_orders))
 
 
+def _pairs(baskets: DataFrame, keys: list[str]) -> DataFrame:
+    left = baskets.select(*keys, F.col("product_id").alias("product_a"))
+    right = baskets.select(*keys, F.col("product_id").alias("product_b"))
+    return left.join(right, keys).where(F.col("product_a") < F.col("product_b")).select("product_a", "product_b")
+
+
 def product_co_purchase_counts(order_lines: DataFrame, chunk_products: int = 1000) -> DataFrame:
     """Number of orders containing each pair of different products (a < b).
 
     Lines are first reduced to distinct (order, product) pairs; the pairs of
     an order are its contribution to the result and come from an equi-join on
-    the order id.  An order with m distinct products is cut into
-    ceil(m / ``chunk_products``) chunks by a hash of the first product, and
-    its rows are replicated once per chunk on the other side, so every
-    (order, chunk) task emits at most ``chunk_products`` x m pairs and one
-    very large order is spread over many tasks.  Each pair of an order is
-    still produced exactly once; pair counts are combined map-side.
+    the order id.  Orders with more than ``chunk_products`` lines (an upper
+    bound of their distinct products, found by a one-column partial
+    aggregate) are handled apart: such an order is cut into
+    ceil(lines / ``chunk_products``) chunks by a hash of the first product,
+    and its rows are replicated once per chunk on the other side, so every
+    (order, chunk) task emits at most ``chunk_products`` x m pairs and one huge
+    order is spread over many tasks.  The set of large orders is broadcast
+    only when its size is proven bounded.  Each pair of an order is produced
+    exactly once; pair counts are combined map-side.
     """
-    baskets = order_lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    chunks = (baskets.groupBy("order_id")
-              .agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_products)).cast("int").alias("_chunks")))
-    sized = baskets.join(chunks, "order_id")
-    left = sized.select("order_id", F.col("product_id").alias("product_a"),
-                        F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int").alias("_chunk"))
-    right = sized.select("order_id", F.col("product_id").alias("product_b"),
-                         F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
-    return (left.join(right, ["order_id", "_chunk"]).where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    with_product_id = order_lines.where(F.col("product_id").isNotNull())
+    large = (with_product_id.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
+             .where(F.col("_m") > chunk_products)
+             .select("order_id", F.ceil(F.col("_m") / F.lit(chunk_products)).cast("int").alias("_chunks")))
+    baskets = with_product_id.select("order_id", "product_id").distinct()
+    # The count proves whether large orders exist and whether their set is
+    # small enough to broadcast.
+    large_orders = large.count()
+    if large_orders == 0:
+        pairs = _pairs(baskets, ["order_id"])
+    else:
+        large = F.broadcast(large) if large_orders <= BROADCAST_MAX_ROWS else large
+        ordinary = _pairs(baskets.join(large, "order_id", "left_anti"), ["order_id"])
+        sized = baskets.join(large, "order_id")
+        left = sized.select("order_id", F.col("product_id").alias("product_a"),
+                            F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int").alias("_chunk"))
+        right = sized.select("order_id", F.col("product_id").alias("product_b"),
+                             F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
+        chunked = (left.join(right, ["order_id", "_chunk"])
+                   .where(F.col("product_a") < F.col("product_b")).select("product_a", "product_b"))
+        pairs = ordinary.unionByName(chunked)
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def first_orders_per_customer(order_lines: DataFrame) -> DataFrame:
