@@ -10,6 +10,7 @@ order without shipment milestones.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import analytics as A
 from tillroll.plans import reports as R
@@ -155,3 +156,34 @@ def test_co_purchase_chunks_do_not_change_counts(spark):
     for chunk in (1, 3, 1000):
         got = {(r[0], r[1]): r[2] for r in A.product_co_purchase_counts(lines, chunk_products=chunk).collect()}
         assert got == expected
+
+
+def test_hot_group_paths_agree_with_windows(spark, sf_small):
+    """Forcing every group onto the hot path gives the plain window's results."""
+    from tillroll.operators.ranking import rank_descending, running_total_with_ties
+    from tillroll.sources.tables import Tables
+    from tests.compare import assert_same_rows, rows_of_spark
+    lines = (Tables(spark, sf_small).order_lines
+             .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+             .select("customer_id", "product_id", "order_id", "number_of_products"))
+    groups = ["customer_id", "product_id"]
+    assert_same_rows(rows_of_spark(running_total_with_ties(lines, groups, "number_of_products", hot_rows=1)),
+                     rows_of_spark(running_total_with_ties(lines, groups, "number_of_products")))
+    totals = R.product_totals(Tables(spark, sf_small).order_lines)
+    assert_same_rows(rows_of_spark(rank_descending(totals, ["customer_id"], "total_quantity", hot_rows=1)),
+                     rows_of_spark(rank_descending(totals, ["customer_id"], "total_quantity")))
+
+
+def test_hot_customers_by_line_count(spark, sf_small):
+    """Customers whose line count passes the bound take the hot path; results are unchanged."""
+    from tillroll.operators.ranking import running_total_with_ties
+    from tillroll.sources.tables import Tables
+    from tests.compare import assert_same_rows, rows_of_spark
+    lines = (Tables(spark, sf_small).order_lines
+             .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+             .select("customer_id", "product_id", "order_id", "number_of_products"))
+    sizes = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    groups = ["customer_id", "product_id"]
+    assert_same_rows(
+        rows_of_spark(running_total_with_ties(lines, groups, "number_of_products", hot_rows=50, sizes=sizes)),
+        rows_of_spark(running_total_with_ties(lines, groups, "number_of_products")))

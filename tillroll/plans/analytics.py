@@ -44,13 +44,21 @@ def running_quantity_by_customer_product(order_lines: DataFrame) -> DataFrame:
     """Running total of quantity within (customer, product), ordered by quantity, ties sharing a value."""
     lines = (order_lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
              .select("customer_id", "product_id", "order_id", "number_of_products"))
-    return (running_total_with_ties(lines, ["customer_id", "product_id"], "number_of_products")
+    # A customer's line count bounds the rows of each of its (customer, product) groups.
+    sizes = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return (running_total_with_ties(lines, ["customer_id", "product_id"], "number_of_products", sizes=sizes)
             .select("customer_id", "product_id", "order_id", "number_of_products", "running_total"))
 
 
 def product_rank_by_customer(order_lines: DataFrame) -> DataFrame:
-    """Rank with gaps of every product a customer bought by total quantity, highest first."""
-    return (rank_descending(product_totals(order_lines), ["customer_id"], "total_quantity")
+    """Rank with gaps of every product a customer bought by total quantity, highest first.
+
+    A customer's line count bounds its number of products, so it decides,
+    cheaply, which customers are ranked by a plain window.
+    """
+    lines = order_lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    sizes = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return (rank_descending(product_totals(order_lines), ["customer_id"], "total_quantity", sizes=sizes)
             .select("customer_id", "product_id", "total_quantity", "rank"))
 
 
