@@ -3,7 +3,7 @@
 Where a query sums amounts over "every matching catalogue row" and keys by
 ids, lines are joined to one row per catalogue id (``prices_by_product``), so
 the join never multiplies lines.  Grouped reports aggregate before joining
-names, and ranked reports rank aggregated rows, never raw lines.
+names, and ranks and running totals split out groups too large for one window task.
 """
 
 from __future__ import annotations
