@@ -106,8 +106,10 @@ class DailySpendStore:
 
     * ``spend/month=.../``   the table, partitioned by order month
     * ``applied/``           feed files already folded in, with their run id
-    * ``staged/run=<id>/``   new rows of the months a run touches
-    * ``runs/``              one row per run event: ``staged`` or ``published``
+    * ``staged/files-<id>/`` the feed files a run folds in
+    * ``staged/delta-<id>/`` that run's spend per customer and day from those files
+    * ``staged/run=<id>/``   new rows of the months the run touches
+    * ``runs/``              one row per event: ``initialized``, ``staged`` or ``published``
 
     A run folds the accepted records of not-yet-applied files into the months
     they touch: it stages the new rows of those months, records the run as
