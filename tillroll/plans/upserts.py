@@ -117,7 +117,8 @@ class DailySpendStore:
     overwrite), records the applied files and marks the run published.  A run
     interrupted after staging is published again by the next refresh before
     anything new is read, and overwriting the same months with the same
-    staged rows is harmless, so nothing is lost or counted twice.
+    staged rows is harmless, so nothing is lost or counted twice.  One
+    refresh at a time may run against a store.
     """
 
     def __init__(self, spark: SparkSession, root: str):
