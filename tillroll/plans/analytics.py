@@ -238,8 +238,10 @@ def first_orders_per_customer(order_lines: DataFrame) -> DataFrame:
     orders = (order_lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
               .select("customer_id", "order_id", "order_date").distinct())
     firsts = orders.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
+    # Rows are distinct (customer, order, date) and only the first date survives,
+    # so each (customer, order) appears once without another de-duplication.
     return (orders.join(firsts, ["customer_id", "order_date"], "left_semi")
-            .select("customer_id", "order_id", F.col("order_date").alias("first_order_date")).distinct())
+            .select("customer_id", "order_id", F.col("order_date").alias("first_order_date")))
 
 
 def product_type_revenue(order_lines: DataFrame, products: DataFrame, status: str = DELIVERED) -> DataFrame:
