@@ -32,7 +32,8 @@ def split_hot_groups(df: DataFrame, group_cols: Sequence[str], hot_rows: int = H
     ``sizes`` may give an upper bound of the rows of each group, or of each
     coarser group keyed by some of ``group_cols`` (columns ``_rows`` and the
     keys), that is cheaper to compute than counting ``df``.  Runs one job: the
-    hot groups are counted to decide how to split.
+    hot groups are counted to decide how to split.  Rows with a NULL key never
+    match a hot group and stay with the ordinary rows.
     """
     group_cols = list(group_cols)
     if sizes is None:
