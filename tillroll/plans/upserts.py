@@ -134,9 +134,15 @@ class DailySpendStore:
         except Exception:
             return None
 
-    def exists(self) -> bool:
+    def _events(self) -> list[tuple[str, str]]:
+        """(run, event) rows of the run log: one or two per refresh, a small list."""
         runs = self._read_or_none("runs")
-        return runs is not None and runs.where(F.col("event") == "initialized").limit(1).count() > 0
+        if runs is None:
+            return []
+        return [(r["run"], r["event"]) for r in runs.select("run", "event").collect()]
+
+    def exists(self) -> bool:
+        return any(event == "initialized" for _, event in self._events())
 
     def table(self) -> DataFrame:
         return (self.spark.read.parquet(self._path("spend"))
@@ -160,12 +166,10 @@ class DailySpendStore:
         self._log("initial", "initialized")
 
     def _pending_runs(self) -> list[str]:
-        runs = self._read_or_none("runs")
-        if runs is None:
-            return []
-        staged = runs.where(F.col("event") == "staged").select("run")
-        published = runs.where(F.col("event") == "published").select("run")
-        return sorted(r["run"] for r in staged.join(published, "run", "left_anti").distinct().collect())
+        events = self._events()
+        staged = {run for run, event in events if event == "staged"}
+        published = {run for run, event in events if event == "published"}
+        return sorted(staged - published)
 
     def _publish(self, run: str) -> None:
         staged = self.spark.read.parquet(self._path("staged", f"run={run}"))
