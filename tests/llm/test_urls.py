@@ -6,7 +6,7 @@ from tillroll.llm.urls import fit_url_filter, judge_pages
 
 # Made up for these tests.
 RULES = [("allow", "org/"), ("block", "shop.org/es/"), ("allow", "shop.org/es/new"), ("block", "com/de/")]
-LABELLED = [(f"https://{h}.net/{p}", bad) for bad, hosts in enumerate([("news", "garden", "museum"), ("casino", "casino-x", "my-casino")])
+LABELLED = [(f"https://{h}.net/{p}", bad) for bad, hosts in enumerate([("news", "garden", "museum"), ("casino", "casino-x", "my-casino", "a-casino")])
             for h in hosts for p in ("", "a/1", "en/2?x=1")]
 URLS = [
     None, "", "shop.org/es/", "http://shop.org", "http://SHOP.org/es/1", "https://www.shop.org/es/news?q=/", "a://b://c.org/x",

@@ -50,9 +50,12 @@ def longest_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]]) -
 def character_grams(host: Column, path: Column) -> Column:
     """All runs of 3 to 5 characters of host and path, with the host's ends marked."""
     text = F.concat(F.lit("^"), host, F.lit("$"), path)
-    return F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-                    lambda i, n=n: F.substring(text, i, F.lit(n))) for n in GRAM_LENGTHS]))
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+
+    return F.flatten(F.array(*map(runs, GRAM_LENGTHS)))
 
 
 def fit_url_filter(labelled: DataFrame) -> PipelineModel:
