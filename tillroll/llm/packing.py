@@ -9,9 +9,9 @@ padding plus the penalty of the cut behind it.
 from __future__ import annotations
 
 import os
-from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +40,29 @@ LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-CACHED_WORDS = 1 << 20
-CACHED_LENGTH = 64
+KNOWN_WORDS = 2 << 20
+ENCODED_AT_ONCE = 4096
+RUN_BYTES = 2 << 20
 
 
 class WordEncoder:
-    """Encodes words and remembers the ids of short ones, as unsigned 32-bit integers in bytes."""
+    """Encodes words, and remembers them by their hashes in a few flat arrays.
 
-    def __init__(self, vocabulary: str):
+    After ``KNOWN_WORDS`` different words it forgets all and starts again.
+    """
+
+    def __init__(self, vocabulary: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
+        self.end_id = end_id
+        self.forget()
+
+    def forget(self) -> None:
+        """Leaves the end id alone, at the start of ``ids``."""
+        self.hashes = np.zeros(0, np.uint64)
+        self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.array([self.end_id], np.uint32)
 
     def fold_case(self, data: np.ndarray) -> np.ndarray:
         """Lower-cases A-Z, as the vocabulary does anyway, unless that could complete a special string."""
@@ -59,32 +70,40 @@ class WordEncoder:
         text = folded.tobytes()
         return data if any(s in text for s in self.special) else folded
 
-    def encode(self, words: list[bytes]) -> list[bytes]:
-        found = [self.known.get(w) for w in words]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        encoded = self.tokenizer.encode_batch([words[i].decode() for i in missing], add_special_tokens=False)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        for i, encoding in zip(missing, encoded, strict=True):
-            found[i] = array("I", encoding.ids).tobytes()
-            if len(words[i]) <= CACHED_LENGTH:
-                self.known[words[i]] = found[i]
-        return found
+    def encode(self, hashes: np.ndarray, words: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` the ids of each word start, and how many they are.
+
+        ``hashes`` are ascending; ``words`` gives the words at some of their positions.
+        """
+        if len(self.hashes) > KNOWN_WORDS:
+            self.forget()
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[place] != hashes)
+        encoded = [e.ids for i in range(0, len(new), ENCODED_AT_ONCE)
+                   for e in self.tokenizer.encode_batch_fast(words(new[i:i + ENCODED_AT_ONCE]), add_special_tokens=False)]
+        length = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        start = len(self.ids) + np.cumsum(length, dtype=np.int64) - length
+        self.ids = np.concatenate([self.ids, np.fromiter(chain(*encoded), np.uint32)])
+        self.hashes = np.insert(self.hashes, place[new], hashes[new])
+        self.start = np.insert(self.start, place[new], start)
+        self.length = np.insert(self.length, place[new], length)
+        place = np.searchsorted(self.hashes, hashes)
+        return self.start[place], self.length[place]
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
-def _encoder(vocabulary: str) -> WordEncoder:
+def _encoder(vocabulary: str, end_id: int) -> WordEncoder:
     """The encoder of this worker process, kept from task to task."""
-    if vocabulary not in _encoders:
+    if (vocabulary, end_id) not in _encoders:
         _encoders.clear()
-        _encoders[vocabulary] = WordEncoder(vocabulary)
-    return _encoders[vocabulary]
+        _encoders[vocabulary, end_id] = WordEncoder(vocabulary, end_id)
+    return _encoders[vocabulary, end_id]
 
 
-def encode_texts(texts: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of all texts in one array, each text closed by ``end_id``; where texts end; where sentences end.
+def encode_texts(texts: pa.Array, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, each text closed by the end id; where texts end; where sentences end.
 
     The vocabulary must ignore case and drop white space, so that words can be
     encoded apart: each different word of the batch is encoded once.
@@ -93,18 +112,16 @@ def encode_texts(texts: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[np
     data = encoder.fold_case(data)
     marks = np.flatnonzero(byte_set(LETTERS)[data[:-1]] & byte_set(MARKS)[data[1:]]) + 1
     start, end, text = spans(data, offsets, byte_set(WHITE_SPACE), marks)
-    _, first, word = np.unique(hash_spans(data, start, end, fold_case=False), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    ids = encoder.encode([raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)])
-    ids.append(array("I", [end_id]).tobytes())
-    length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    flat = np.frombuffer(b"".join(ids), np.uint32)
+    hashes, first, word = np.unique(hash_spans(data, start, end, fold_case=False), return_index=True, return_inverse=True)
+    first_start, first_end, raw = start[first], end[first], data.tobytes()
+    id_start, id_length = encoder.encode(hashes, lambda new: [
+        raw[a:b].decode() for a, b in zip(first_start[new].tolist(), first_end[new].tolist(), strict=True)])
 
     close = np.searchsorted(text, np.arange(len(texts)), side="right")  # words before each text's end
-    stream = np.insert(word, close, len(ids) - 1)
-    ends = np.cumsum(length[stream])
+    length = np.insert(id_length[word], close, 1)
+    tokens = take_ragged(encoder.ids, np.insert(id_start[word], close, 0), length)
+    ends = np.cumsum(length, dtype=np.int64)
     sentence = np.insert(byte_set(SENTENCE_ENDS)[data[end - 1]], close, False)
-    tokens = take_ragged(flat, (np.cumsum(length) - length)[stream], length[stream])
     return tokens, ends[close + np.arange(len(texts))], ends[sentence]
 
 
@@ -161,27 +178,27 @@ def pack_documents(documents: DataFrame, vocabulary_path: str, size: int = SEQUE
 
     ``vocabulary_path`` names a file of the ``tokenizers`` library that drops
     white space; its content travels with the job.  Documents follow each
-    other as they lie in a partition, about 4 MB of text at a time, and only
+    other as they lie in a partition, about 2 MB of text at a time, and only
     the last sequence of such a run may be far from full.
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value)
+        encoder = _encoder(vocabulary.value, end_id)
         sequences = TaskContext.get().partitionId() << 33
-        for batch in chunks(batches):
-            tokens, text_ends, sentence_ends = encode_texts(batch.column("text"), encoder, end_id)
+        for batch in chunks(batches, size=RUN_BYTES):
+            tokens, text_ends, sentence_ends = encode_texts(batch.column("text"), encoder)
             ends = best_cuts(*possible_cuts(text_ends, sentence_ends, size), size)
             stop = np.union1d(text_ends, ends)
             start = np.concatenate([[0], stop[:-1]])
             text, sequence = np.searchsorted(text_ends, start, side="right"), np.searchsorted(ends, start, side="right")
             text_start, sequence_start = np.concatenate([[0], text_ends]), np.concatenate([[0], ends])
-            raw = memoryview(tokens.astype("<u4").tobytes())
+            places = pa.py_buffer((4 * np.append(start, stop[-1])).astype(np.int32))
+            ids = pa.Array.from_buffers(pa.binary(), len(stop), [None, places, pa.py_buffer(tokens.astype("<u4"))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)), pa.array(start - text_start[text]), pa.array(stop - start),
-                 pa.array([raw[4 * a:4 * b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)], pa.binary()),
-                 pa.array(np.diff(text_start)[text]), pa.array(sequences + sequence),
+                 ids, pa.array(np.diff(text_start)[text]), pa.array(sequences + sequence),
                  pa.array(start - sequence_start[sequence])],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             sequences += len(ends)
