@@ -31,6 +31,9 @@ FRAGMENTS = 8
 COUNTERS = 1 << 18
 COUNTER_PARTS = 64
 
+# Up to so many ids (8 MB) of documents to compare are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 1 << 20
+
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct n-grams of each text, and where each text's begin (and the last end).
@@ -168,15 +171,40 @@ def _may_link(n: Column, place: Column, other_n: Column, other_place: Column) ->
     return 9 * F.least(n - place, other_n - other_place) >= 4 * (n + other_n)
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+def _still_possible(pairs: DataFrame, rare: DataFrame) -> DataFrame:
+    """Drops ``pairs`` that cannot reach the similarity any more, going by their rare n-grams.
+
+    ``rare`` holds for each set the rare n-grams that others have too, and the
+    last of these.  Of the set whose last one comes first, all n-grams up to
+    there are either among the other's rare ones or missing in it.
+    """
+    def side(name: str) -> DataFrame:
+        return rare.select(F.col("set_id").alias(name), F.col("keys").alias(f"{name}_keys"), F.col("last").alias(f"{name}_last"))
+
+    left = F.when(F.col("a_last.key") <= F.col("b_last.key"), F.col("na") - F.col("a_last.place")).otherwise(
+        F.col("nb") - F.col("b_last.place")) - 1
+    shared = F.size(F.array_intersect("a_keys", "b_keys"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
+        9 * (shared + left) >= 4 * (F.col("na") + F.col("nb"))).select("a", "b", "na", "nb")
+
+
+def _linked(pairs: DataFrame, rare: DataFrame, documents: DataFrame, sets: DataFrame, order: GlobalOrder) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``, ``na``, ``nb``) whose partial overlaps sum to the similarity."""
+    pairs = stored(_still_possible(pairs, rare), "candidate-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    # Any document of a set shows its n-grams.
+    shown = stored(sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-documents").select("doc_id")
+    if shown.count() <= BROADCAST_IDS:
+        shown = F.broadcast(shown)
+    fragments = stored(_fragments(documents.join(shown, "doc_id", "left_semi"), order), "shingle-fragments")
     left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("keys").alias("left"))
     right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("keys").alias("right"))
     partial = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, ["b", "fragment"])
-            .groupBy("a", "b", "na", "nb", "fragment").agg(F.max(partial).alias("shared"))  # repeated rows repeat fragments
-            .groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
-            .where(9 * F.col("shared") >= 4 * (F.col("na") + F.col("nb"))).select("a", "b"))
+    return stored(
+        pairs.join(left, "a").join(right, ["b", "fragment"])
+        .groupBy("a", "b", "na", "nb", "fragment").agg(F.max(partial).alias("shared"))  # repeated rows repeat fragments
+        .groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
+        .where(9 * F.col("shared") >= 4 * (F.col("na") + F.col("nb"))).select("a", "b"), "similar-sets")
 
 
 def _pair(first: str, second: str) -> list[Column]:
@@ -197,8 +225,6 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     summaries = _summaries(documents)
     order = _global_order(summaries)
-    sets = summaries.where("part is null").select("doc_id", "n", "set_id")
-
     by_key = Window.partitionBy("key")
     postings = (_rare_keys(documents.where("doc_id is not null"), order).withColumn("leader", F.first(F.struct("set_id", "n", "place")).over(by_key.orderBy("place", "n", "set_id")))
                 .withColumn("following", F.lead("set_id").over(by_key.orderBy("place", "n", "set_id")))
@@ -209,10 +235,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
                             & _may_link(F.col("n"), F.col("place"), F.col("leader.n"), F.col("leader.place")))
              .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b"), F.col("leader.n").alias("na"), F.col("n").alias("nb"))
              .distinct())
-    # Any document of a set shows its n-grams.
-    needed = sets.where("doc_id is not null").join(postings.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    fragments = stored(_fragments(documents.join(needed.select("doc_id"), "doc_id", "left_semi"), order), "shingle-fragments")
-    links = stored(_linked(first, fragments), "similar-sets")
+    rare = stored(postings.groupBy("set_id").agg(F.collect_set("key").alias("keys"), F.max(F.struct("key", "place")).alias("last")),
+                  "rare-shingles-by-set")
+    sets = summaries.where("part is null").select("doc_id", "n", "set_id")
+    known_sets = sets.where("doc_id is not null")
+    links = _linked(first, rare, documents, known_sets, order)
     components = connected_components(links)
 
     known = postings.drop("leader").join(components, F.col("set_id") == F.col("id"), "left").select(
@@ -223,7 +250,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
                     & _may_link(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place")))
              .select(*_pair("x", "y")).distinct())
-    components = connected_components(links.unionByName(_linked(pairs, fragments)))
+    components = connected_components(links.unionByName(_linked(pairs, rare, documents, known_sets, order)))
 
     joined = stored(sets.join(components, F.col("set_id") == F.col("id"), "left").select(
         "doc_id", "n", F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component", "set_id")).alias("component")), "similar-documents")
