@@ -259,6 +259,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that no similar document with a smaller id precedes."""
+    similar = stored(similar_documents(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("similar_doc_id")).distinct(),
+                     "similar-documents")
+    if similar.count() <= BROADCAST_IDS:
+        similar = F.broadcast(similar)
+    return documents.join(similar, documents["doc_id"] == F.col("similar_doc_id"), "left_anti")
+
+
 def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicates among the stored ``documents``."""
     return similar_documents(spark.read.parquet(table_path(data_dir, "documents")))
