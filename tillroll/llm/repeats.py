@@ -1,7 +1,7 @@
 """Removing passages that repeat across documents, found with suffix arrays.
 
 Equal stretches of 50 bytes must meet in one task without any task seeing all
-text.  Each stretch is therefore sent where its anchor goes: the stretch of 20
+text.  Each stretch is therefore sent where its anchor goes: the stretch of 32
 bytes in it with the smallest hash.  Neighbouring stretches mostly share their
 anchor and travel as one segment, and only anchors found in different texts
 travel at all.
@@ -27,10 +27,11 @@ from tillroll.llm.text import chunks, mix, take_ragged, utf8
 from tillroll.sources.tables import table_path
 
 LENGTH = 50  # bytes of a repeated stretch
-ANCHOR = 20
+ANCHOR = 32
 LONGEST_SEGMENT = LENGTH + 2 * (LENGTH - ANCHOR)
 
 BUCKET_BYTES = 8 << 20  # of text, for which one task compares anchors and segments
+SORTED_BYTES = 1 << 16  # of segments sorted at once, so that they stay in the processor's cache
 BROADCAST_IDS = 1 << 20
 
 
@@ -48,7 +49,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     def word(at: int) -> np.ndarray:  # eight bytes from each position on, as one number
         return np.ndarray(len(data) - ANCHOR + 1, "<u8", padded, at, (1,))
 
-    least = mix(mix(mix(word(0).copy()) ^ word(8)) ^ word(ANCHOR - 8))
+    least = np.zeros(len(data) - ANCHOR + 1, np.uint64)
+    for at in range(0, ANCHOR, 8):
+        least = mix(least ^ word(at))
     span, wanted = 1, LENGTH - ANCHOR + 1
     while span < wanted:  # the smallest hash within a growing span
         step = min(span, wanted - span)
@@ -71,15 +74,17 @@ def sort_suffixes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tu
     """All suffixes of the segments, sorted: segment, position in it, and common prefix with the one before.
 
     ``before`` is the Burrows-Wheeler transform so far: the symbol in front of
-    each suffix, 0 where that symbol's round is yet to come.
+    each suffix, 0 in front of a whole segment.
     """
-    segment, size, common = np.arange(len(start)), np.zeros(len(start), np.int32), np.zeros(len(start), np.uint8)
-    for done in range(int(length.max(initial=0))):
+    ends = np.cumsum(length + 1)
+    text = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint8)  # a 0, then the segment; UTF-8 has no byte 255
+    text[take_ragged(np.arange(len(text)), ends - length, length)] = take_ragged(data, start, length) + np.uint8(1)
+    empty, none = ends.astype(np.int32), np.zeros(len(ends), np.uint8)
+    suffix, common = empty, none
+    for _ in range(int(length.max(initial=0))):
         # The next column: every suffix that is not a whole segment gets the symbol in front of it.
-        longer = size < length[segment]
-        before = np.where(longer, data[(start + length)[segment] - size - longer], 0).astype(np.int16) + longer
-        order = np.argsort(before, kind="stable")
-        order = order[np.searchsorted(before[order], 1):]
+        before = text[suffix - 1]
+        order = np.argsort(before, kind="stable")[np.count_nonzero(before == 0):]
         symbol = before[order]
         # Two new neighbours with the same first symbol share one more than all that lay between them.
         same = np.flatnonzero(symbol[1:] == symbol[:-1]) + 1
@@ -87,11 +92,10 @@ def sort_suffixes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tu
         if len(same):
             pairs = np.stack([order[same - 1] + 1, order[same] + 1], axis=1).ravel()
             raised[same] = np.minimum(np.minimum.reduceat(np.append(common, np.uint8(255)), pairs)[::2], 254) + 1
-        # Suffixes of up to ``done`` + 1 symbols: the empty ones come first.
-        segment = np.concatenate([np.arange(len(start)), segment[order]])
-        size = np.concatenate([np.zeros(len(start), np.int32), size[order] + 1])
-        common = np.concatenate([np.zeros(len(start), np.uint8), raised])
-    return segment, length[segment] - size, common
+        # The empty suffixes come first again.
+        suffix, common = np.concatenate([empty, suffix[order] - 1]), np.concatenate([none, raised])
+    segment = np.searchsorted(ends, suffix)
+    return segment, suffix - (ends - length)[segment], common
 
 
 def repeated_stretches(data: np.ndarray, start: np.ndarray, length: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,24 +166,26 @@ def _segments(texts: DataFrame, buckets: int) -> DataFrame:
             text, anchor, first, last = text[take], anchor[take], first[take], last[take]
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            text, bucket, first, length = text[order], bucket[order], first[order], (last - first + LENGTH)[order]
+            text, bucket, anchor, first, length = text[order], bucket[order], anchor[order], first[order], (last - first + LENGTH)[order]
             found, begin = np.unique(bucket, return_index=True)
             rows = []
             for number, a, b in zip(found.tolist(), begin, np.append(begin[1:], len(bucket)), strict=True):
                 rows.append((number, take_ragged(data, first[a:b], length[a:b]).tobytes(), length[a:b].astype(np.int64).tobytes(),
-                             batch.column("doc_id").to_numpy()[text[a:b]].tobytes(), (first[a:b] - offsets[text[a:b]]).tobytes()))
+                             batch.column("doc_id").to_numpy()[text[a:b]].tobytes(), (first[a:b] - offsets[text[a:b]]).tobytes(),
+                             anchor[a:b].tobytes()))
             if rows:
                 number, *binary = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(number, pa.int64()), *(pa.array(x, pa.binary()) for x in binary)],
-                                                 ["bucket", "bytes", "lengths", "owners", "starts"])
+                                                 ["bucket", "bytes", "lengths", "owners", "starts", "anchors"])
 
-    return texts.mapInArrow(cut, "bucket long, bytes binary, lengths binary, owners binary, starts binary")
+    return texts.mapInArrow(cut, "bucket long, bytes binary, lengths binary, owners binary, starts binary, anchors binary")
 
 
 def _compare_segments(table: pa.Table) -> pa.Table:
     """Stretches of one bucket's segments that repeat one of a smaller document: ``doc_id``, ``start``, ``end``."""
     data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
-    length, owner, place = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("lengths", "owners", "starts"))
+    length, owner, place, anchor = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64)
+                                    for c in ("lengths", "owners", "starts", "anchors"))
     start = np.cumsum(length) - length
     # Equal segments are sorted once, for the smallest document that has them.
     raw = data.tobytes()
@@ -188,7 +194,17 @@ def _compare_segments(table: pa.Table) -> pa.Table:
                        np.int64, len(start))
     order = np.lexsort((owner, same))
     first = order[np.append(True, same[order][1:] != same[order][:-1])] if len(order) else order
-    segment, position = repeated_stretches(data, start[first], length[first], owner[first])
+    # Only segments with the same anchor can share a stretch; those alone with theirs need no sorting.
+    _, number, times = np.unique(anchor[first], return_inverse=True, return_counts=True)
+    several = np.argsort(number, kind="stable")
+    several = several[times[number[several]] > 1]
+    block = np.cumsum(length[first[several]]) // SORTED_BYTES
+    block = block[np.searchsorted(number[several], number[several])]  # an anchor's segments stay together
+    found = []
+    for part in np.split(several, np.flatnonzero(np.diff(block)) + 1):
+        segment, position = repeated_stretches(data, *(x[first[part]] for x in (start, length, owner)))
+        found.append((part[segment], position))
+    segment, position = map(np.concatenate, zip(*found, strict=True))
     # What was found holds wherever that document has the segment; larger documents repeat all of it.
     position = position[np.argsort(segment, kind="stable")]
     count = np.bincount(segment, minlength=len(first))
