@@ -8,7 +8,8 @@ import posixpath
 
 import duckdb
 
-TABLE_NAMES = ("shop_customers", "catalog_products", "order_lines", "order_shipments", "landing_lines")
+TABLE_NAMES = ("shop_customers", "catalog_products", "order_lines", "order_shipments", "landing_lines",
+               "checkout_lines")
 
 
 def duck_connection(data_dir: str):

@@ -98,7 +98,7 @@ def test_written_ingestion_adds_up(spark, dirty_landing, tmp_path):
     counts = {r["outcome"]: r["lines"] for r in I.outcome_counts(spark, path).collect()}
     assert counts == {"accepted": 6, "arity": 5, "type": 6}
     assert I.read_accepted(spark, path, "orders").count() == 6
-    assert I.read_quarantined(spark, path).where(F.col("reason") == "type").count() == 6
+    assert I.read_quarantined(spark, path, "orders").where(F.col("reason") == "type").count() == 6
 
 
 def test_date_roll_over_option(spark):

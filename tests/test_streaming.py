@@ -1,5 +1,6 @@
 """Streaming jobs: results after stops and restarts equal the batch results."""
 
+import shutil
 import datetime as dt
 import random
 
@@ -116,16 +117,44 @@ def test_late_order_lines_side_table(spark, feed, tmp_path):
     assert_same_rows(rows_of_spark(S.read_late_order_lines(spark, root)), rows_of_spark(expected))
 
 
-def test_hourly_counts_close_by_watermark(spark, feed, tmp_path):
-    landing, root = _run_in_two_phases(spark, feed, tmp_path, _start_and_wait(S.start_hourly_order_counts))
-    got = {r["window_start"]: r["order_lines"] for r in S.read_hourly_order_counts(spark, root).collect()}
-    records = accepted(parse_strict(landing, "orders"))
-    exact = {r[0]: r[1] for r in records.groupBy(F.date_trunc("hour", "received_at")).count().collect()}
-    assert got and set(got) <= set(exact)
-    assert all(got[k] == exact[k] for k in got)
+def test_every_checkout_line_is_counted_or_late(spark, sf_tiny, tmp_path):
+    """Any batches, and a restart between them, give the same hours."""
+    lines = spark.read.parquet(f"{sf_tiny}/checkout_lines.parquet")
+    results = []
+    for parts in (1, 5):
+        source, root = str(tmp_path / f"source{parts}"), str(tmp_path / f"result{parts}")
+        for part in range(parts):
+            (lines.where(F.pmod(F.xxhash64("order_id", "product_id"), F.lit(parts)) == part)
+             .coalesce(1).write.mode("append").parquet(source))
+            stream = spark.readStream.schema(lines.schema).parquet(source)
+            S.run_until_caught_up(S.start_hourly_order_counts(stream, root, available_now=True))
+        hours = S.read_hourly_order_counts(spark, root)
+        late = S.read_late_checkout_lines(spark, root).count()
+        assert late > 0 and hours.agg(F.sum("order_lines")).first()[0] + late == lines.count()
+        results.append(rows_of_spark(hours))
+    assert_same_rows(*results)
+
+
+def test_streams_read_the_landing_table_alone(spark, sf_tiny, tmp_path):
+    table = spark.read.parquet(f"{sf_tiny}/landing_lines.parquet").limit(50)
+    for name, as_file in (("file", True), ("folder", False)):
+        folder = tmp_path / name
+        written = folder / "written"
+        table.coalesce(1).write.parquet(str(written))
+        part = next(written.glob("part-*.parquet"))
+        if as_file:
+            shutil.copy(part, folder / "landing_lines.parquet")
+        else:
+            shutil.copytree(written, folder / "landing_lines.parquet")
+        shutil.copy(part, folder / "landing_lines.parquet.bak")
+        query = (S.landing_table_stream(spark, str(folder)).writeStream.trigger(availableNow=True)
+                 .option("checkpointLocation", str(folder / "progress")).format("parquet").start(str(folder / "read")))
+        query.awaitTermination()
+        assert spark.read.parquet(str(folder / "read")).count() == 50
 
 
 TABLE_CASES = [
+    (J.run_stream_order_counts_with_watermark, J.STREAM_ORDER_COUNTS_WITH_WATERMARK_SQL),
     (J.run_stream_ingest_orders, J.STREAM_INGEST_ORDERS_SQL),
     (J.run_stream_delivered_volume_by_customer, J.STREAM_DELIVERED_VOLUME_BY_CUSTOMER_SQL),
     (J.run_stream_dedupe_orders, J.STREAM_DEDUPE_ORDERS_SQL),

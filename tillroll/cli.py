@@ -9,6 +9,7 @@ them under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
 
@@ -47,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--state", help="folder in which merges, refreshes and streams go on from their last run")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -54,8 +56,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir or not args.output:
         parser.error("give a known JOB, a DATA_DIR and an OUTPUT")
+    state = {} if args.state is None else {"root": args.state}
+    if state and "root" not in inspect.signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} keeps no state")
     spark = build_session()
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **state)
     writer = result.write.mode("overwrite").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -10,8 +10,25 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def read_existing(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is no such path.
+
+    Any other error is raised: a table that can't be read just now must not
+    pass for one that doesn't exist yet.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
@@ -29,12 +46,8 @@ def _log_path(root: str) -> str:
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Number of the newest committed version of the table at ``root``."""
-    try:
-        log = spark.read.parquet(_log_path(root))
-    except Exception:
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    log = read_existing(spark, _log_path(root), "version bigint")
+    return None if log is None else log.agg(F.max("version")).first()[0]
 
 
 def version_path(root: str, version: int) -> str:

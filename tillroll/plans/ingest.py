@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators.store import write_table
 from tillroll.session import fresh_dir
-from tillroll.sources.feed import (STRICT_FEEDS, accepted, parse_permissive, parse_strict,
+from tillroll.sources.feed import (FIELD_SEPARATOR, STRICT_FEEDS, accepted, parse_permissive, parse_strict,
                                    reject_reason_any_feed, with_fields)
 from tillroll.sources.schemas import FEEDS
 from tillroll.sources.tables import Tables
@@ -71,37 +71,51 @@ def scan_permissive(landing: DataFrame, feed: str) -> DataFrame:
 
 # --- writing ingestion results ----------------------------------------------
 
-def ingest_to_table(landing: DataFrame, feed: str, path: str) -> str:
+def _ingested_schema(feed: str) -> T.StructType:
+    """Columns of a written ingestion table; without any line it has no file to show them."""
+    lineage = T.StructType().add("source_file", "string").add("line_no", "long").add("received_at", "timestamp")
+    return T.StructType([*lineage, *FEEDS[feed]]).add("line", "string").add("outcome", "string")
+
+
+def ingest_to_table(landing: DataFrame, feed: str, path: str, separator: str = FIELD_SEPARATOR) -> str:
     """Parses ``feed`` strictly and writes every row once to ``path``,
     partitioned by ``outcome``: accepted records with their typed columns,
     rejected ones with their original line and reason."""
-    parsed = parse_strict(landing, feed, keep=("source_file", "line_no", "received_at"))
-    out = parsed.withColumn("outcome", F.coalesce(F.col("reject_reason"), F.lit(ACCEPTED))).drop("reject_reason")
+    parsed = parse_strict(landing, feed, keep=("source_file", "line_no", "received_at"), separator=separator)
+    out = (parsed.withColumn("outcome", F.coalesce(F.col("reject_reason"), F.lit(ACCEPTED)))
+           .withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line"))).drop("reject_reason"))
     return write_table(out, path, partition_by=["outcome"])
 
 
 def read_accepted(spark: SparkSession, path: str, feed: str) -> DataFrame:
     columns = ["source_file", "line_no", *FEEDS[feed].fieldNames()]
-    return spark.read.parquet(path).where(F.col("outcome") == ACCEPTED).select(*columns)
+    return spark.read.schema(_ingested_schema(feed)).parquet(path).where(F.col("outcome") == ACCEPTED).select(*columns)
 
 
-def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col("outcome") != ACCEPTED)
+def read_quarantined(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    return (spark.read.schema(_ingested_schema(feed)).parquet(path).where(F.col("outcome") != ACCEPTED)
             .select("source_file", "line_no", "received_at", "line", F.col("outcome").alias("reason")))
 
 
 def outcome_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows per outcome of a written ingestion table (reads partition metadata
     and one column only)."""
-    return spark.read.parquet(path).groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
+    return spark.read.schema("outcome string").parquet(path).groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def ingest(landing: DataFrame, feed: str, separator: str = FIELD_SEPARATOR) -> DataFrame:
+    """Ingests ``feed`` into a fresh table under the shared folder, where rejected
+    lines stay with their reason, and returns its accepted records."""
+    spark = landing.sparkSession
+    path = fresh_dir(spark, f"ingest-{feed}")
+    ingest_to_table(landing, feed, path, separator)
+    return read_accepted(spark, path, feed)
 
 
 def run_ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Ingests ``feed`` from the landing table into a fresh table under the
     shared folder and returns its accepted records."""
-    path = fresh_dir(spark, f"ingest-{feed}")
-    ingest_to_table(Tables(spark, data_dir).landing, feed, path)
-    return read_accepted(spark, path, feed)
+    return ingest(Tables(spark, data_dir).landing, feed)
 
 
 def run_ingest_orders_strict(spark: SparkSession, data_dir: str) -> DataFrame:

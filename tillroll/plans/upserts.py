@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import amount
 from tillroll.operators.enrich import prices_by_product
 from tillroll.operators.merge import latest_per_key, upsert
-from tillroll.operators.store import read_version, write_table, write_version
+from tillroll.operators.store import read_existing, read_version, write_table, write_version
 from tillroll.session import fresh_dir
 from tillroll.sources.feed import accepted, parse_permissive, parse_strict, rejected
 from tillroll.sources.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, SHIPMENTS
@@ -54,32 +54,32 @@ def upsert_shipments_from_feed(shipments: DataFrame, landing: DataFrame) -> Data
 
 
 def _run_upsert(spark: SparkSession, merged: DataFrame, landing: DataFrame, feed: str | None,
-                purpose: str) -> DataFrame:
-    """Writes ``merged`` as a new version of a table under the shared folder,
-    quarantines the feed's rejected lines, and returns the new version."""
-    root = fresh_dir(spark, purpose)
+                purpose: str, root: str | None) -> DataFrame:
+    """Writes ``merged`` as a new version of the table under ``root`` (default: a
+    new folder), quarantines the feed's rejected lines, and returns the new version."""
+    root = root or fresh_dir(spark, purpose)
     if feed is not None:
         write_table(rejected(parse_strict(landing, feed)), posixpath.join(root, "quarantine"))
     version = write_version(merged, posixpath.join(root, "table"))
     return read_version(spark, posixpath.join(root, "table"), version)
 
 
-def run_upsert_customers_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_upsert_customers_from_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return _run_upsert(spark, upsert_customers_from_feed(t.customers, t.landing), t.landing,
-                       "customers", "customers-merge")
+                       "customers", "customers-merge", root)
 
 
-def run_upsert_products_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_upsert_products_from_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return _run_upsert(spark, upsert_products_from_feed(t.products, t.landing), t.landing,
-                       "products", "products-merge")
+                       "products", "products-merge", root)
 
 
-def run_upsert_shipments_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_upsert_shipments_from_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return _run_upsert(spark, upsert_shipments_from_feed(t.shipments, t.landing), t.landing,
-                       None, "shipments-merge")
+                       None, "shipments-merge", root)
 
 
 # --- incremental daily spend ---------------------------------------------------
@@ -99,19 +99,24 @@ def _by_month(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(F.col("month"), F.col("customer_id"))
 
 
+SPEND = "customer_id bigint, order_date date, total_price double, month date"
+APPLIED = "source_file string, run string, last_line bigint, records bigint"
+
+
 class DailySpendStore:
     """A per-customer daily spend table kept current from order feed files.
 
     Layout under ``root``:
 
     * ``spend/month=.../``   the table, partitioned by order month
-    * ``applied/``           feed files already folded in, with their run id
+    * ``applied/``           how far each feed file has been folded in: per run, the last
+      line number and the number of records up to there
     * ``staged/files-<id>/`` the feed files a run folds in
     * ``staged/delta-<id>/`` that run's spend per customer and day from those files
     * ``staged/run=<id>/``   new rows of the months the run touches
     * ``runs/``              one row per event: ``initialized``, ``staged`` or ``published``
 
-    A run folds the accepted records of not-yet-applied files into the months
+    A run folds the accepted records behind the last applied line of each file into the months
     they touch: it stages the new rows of those months, records the run as
     staged, overwrites just those month partitions (dynamic partition
     overwrite), records the applied files and marks the run published.  A run
@@ -128,15 +133,9 @@ class DailySpendStore:
     def _path(self, *parts: str) -> str:
         return posixpath.join(self.root, *parts)
 
-    def _read_or_none(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except Exception:
-            return None
-
     def _events(self) -> list[tuple[str, str]]:
         """(run, event) rows of the run log: one or two per refresh, a small list."""
-        runs = self._read_or_none("runs")
+        runs = read_existing(self.spark, self._path("runs"), "run string, event string")
         if runs is None:
             return []
         return [(r["run"], r["event"]) for r in runs.select("run", "event").collect()]
@@ -145,14 +144,14 @@ class DailySpendStore:
         return any(event == "initialized" for _, event in self._events())
 
     def table(self) -> DataFrame:
-        return (self.spark.read.parquet(self._path("spend"))
-                .select("customer_id", "order_date", "total_price"))
+        return self._spend().select("customer_id", "order_date", "total_price")
+
+    def _spend(self) -> DataFrame:
+        return self.spark.read.schema(SPEND).parquet(self._path("spend"))
 
     def applied_files(self) -> DataFrame:
-        applied = self._read_or_none("applied")
-        if applied is None:
-            return self.spark.createDataFrame([], "source_file string, run string")
-        return applied
+        applied = read_existing(self.spark, self._path("applied"), APPLIED)
+        return self.spark.createDataFrame([], APPLIED) if applied is None else applied
 
     def _log(self, run: str, event: str) -> None:
         (self.spark.createDataFrame([(run, event)], "run string, event string")
@@ -172,17 +171,17 @@ class DailySpendStore:
         return sorted(staged - published)
 
     def _publish(self, run: str) -> None:
-        staged = self.spark.read.parquet(self._path("staged", f"run={run}"))
+        staged = self.spark.read.schema(SPEND).parquet(self._path("staged", f"run={run}"))
         (staged.select("customer_id", "order_date", "total_price", "month")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(self._path("spend")))
-        (self.spark.read.parquet(self._path("staged", f"files-{run}"))
+        (self.spark.read.schema(APPLIED).parquet(self._path("staged", f"files-{run}"))
          .write.mode("append").parquet(self._path("applied")))
         self._log(run, "published")
 
     def refresh(self, feed_records: DataFrame, products: DataFrame) -> int:
-        """Folds in accepted order records (with ``source_file``) of files not
-        applied yet.  Returns the number of newly applied files."""
+        """Folds in accepted order records (with ``source_file`` and ``line_no``)
+        not applied yet.  Returns the number of files with such records."""
         for run in self._pending_runs():
             self._publish(run)
         run, file_count = self.stage(feed_records, products)
@@ -194,16 +193,25 @@ class DailySpendStore:
         """Writes the new rows of the touched months and records the run as
         staged; returns the run id (None when there is nothing new) and the
         number of new files."""
-        new_files = (feed_records.select("source_file").distinct()
-                     .join(self.applied_files().select("source_file"), "source_file", "left_anti"))
+        before = self.applied_files().groupBy("source_file").agg(
+            F.max("last_line").alias("applied_line"), F.max("records").alias("applied_records"))
+        behind = F.col("applied_line").isNull() | (F.col("line_no") > F.col("applied_line"))
+        files = (feed_records.select("source_file", "line_no").join(before, "source_file", "left")
+                 .groupBy("source_file", "applied_line", "applied_records")
+                 .agg(F.max("line_no").alias("last_line"), F.count(F.lit(1)).alias("records"),
+                      F.count_if(~behind).alias("still_there")))
+        changed = files.where(F.col("still_there") != F.col("applied_records")).select("source_file").first()
+        if changed is not None:
+            raise ValueError(f"lines of {changed[0]} that are already applied have changed")
         run = uuid.uuid4().hex[:12]
-        files = new_files.withColumn("run", F.lit(run))
+        files = (files.where(F.col("applied_line").isNull() | (F.col("last_line") > F.col("applied_line")))
+                 .select("source_file", F.lit(run).alias("run"), "last_line", "records", "applied_line"))
         files.write.mode("overwrite").parquet(self._path("staged", f"files-{run}"))
-        files = self.spark.read.parquet(self._path("staged", f"files-{run}"))
+        files = self.spark.read.schema(f"{APPLIED}, applied_line bigint").parquet(self._path("staged", f"files-{run}"))
         file_count = files.count()
         if file_count == 0:
             return None, 0
-        new_records = feed_records.join(files.select("source_file"), "source_file", "left_semi")
+        new_records = feed_records.join(files.select("source_file", "applied_line"), "source_file").where(behind)
         # The delta is written once and read back: months and merge reuse it
         # without parsing the feed again.
         (daily_spend_rows(new_records.select(*ORDER_LINES.fieldNames()), products)
@@ -214,7 +222,7 @@ class DailySpendStore:
         touched = F.col("month").isin(*[m for m in months if m is not None])
         if None in months:
             touched = touched | F.col("month").isNull()
-        old = self.spark.read.parquet(self._path("spend")).where(touched)
+        old = self._spend().where(touched)
         merged = (old.select("customer_id", "order_date", "total_price", "month").unionByName(delta)
                   .groupBy("customer_id", "order_date", "month")
                   .agg(F.sum("total_price").alias("total_price")))
@@ -235,9 +243,10 @@ def refresh_daily_spend(spark: SparkSession, root: str, order_lines: DataFrame,
     return store.table()
 
 
-def run_refresh_daily_spend_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_daily_spend_with_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Goes on from the store under ``root``, or builds one in a new folder."""
     t = Tables(spark, data_dir)
-    return refresh_daily_spend(spark, fresh_dir(spark, "daily-spend"), t.order_lines, t.products, t.landing)
+    return refresh_daily_spend(spark, root or fresh_dir(spark, "daily-spend"), t.order_lines, t.products, t.landing)
 
 
 

@@ -38,14 +38,15 @@ def _type_name(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
-def _split(text: Column) -> Column:
+def _split(text: Column, separator: str) -> Column:
     """All tab-separated fields, empty ones kept, a trailing empty one included."""
-    return F.split(text, FIELD_SEPARATOR, -1)
+    literal = "\\Q" + separator.replace("\\E", "\\E\\\\E\\Q") + "\\E"  # no character has a special meaning
+    return F.split(text, literal, -1)
 
 
-def with_fields(df: DataFrame, line: str = "line") -> DataFrame:
+def with_fields(df: DataFrame, line: str = "line", separator: str = FIELD_SEPARATOR) -> DataFrame:
     """Adds ``_fields``, the split of ``line``, computed once per row."""
-    return df.withColumn("_fields", _split(F.col(line)))
+    return df.withColumn("_fields", _split(F.col(line), separator))
 
 
 def strict_columns(fields: Column, schema: T.StructType,
@@ -72,7 +73,7 @@ def strict_columns(fields: Column, schema: T.StructType,
 
 
 def parse_strict(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINEAGE,
-                 roll_over_dates: bool = False) -> DataFrame:
+                 roll_over_dates: bool = False, separator: str = FIELD_SEPARATOR) -> DataFrame:
     """Rows of ``feed`` with typed fields and ``reject_reason`` (NULL when accepted).
 
     Returns ``keep`` lineage columns, the feed schema's columns, the original
@@ -80,7 +81,7 @@ def parse_strict(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINEAGE,
     """
     schema = FEEDS[feed]
     values, reason = strict_columns(F.col("_fields"), schema, roll_over_dates)
-    split = with_fields(landing.where(F.col("feed") == feed).select(*keep, "line"))
+    split = with_fields(landing.where(F.col("feed") == feed).select(*keep, "line"), separator=separator)
     return split.select(*keep, *values, "line", reason.alias("reject_reason"))
 
 
@@ -102,7 +103,8 @@ def reject_reason_any_feed(feed: Column, fields: Column) -> Column:
     return result
 
 
-def parse_permissive(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINEAGE) -> DataFrame:
+def parse_permissive(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINEAGE,
+                     separator: str = FIELD_SEPARATOR) -> DataFrame:
     """Every non-blank line of ``feed`` bound by position to the feed schema.
 
     A trailing carriage return is dropped and a line that is then empty is
@@ -120,5 +122,5 @@ def parse_permissive(landing: DataFrame, feed: str, keep: tuple[str, ...] = LINE
     values = [convert(F.col(f.name), _type_name(f.dataType)).alias(f.name) for f in schema.fields]
     split = with_fields(landing.where(F.col("feed") == feed)
                         .select(*keep, body.alias("_body"))
-                        .where(F.col("_body") != ""), "_body")
+                        .where(F.col("_body") != ""), "_body", separator)
     return split.select(*keep, *cleaned).select(*keep, *values)

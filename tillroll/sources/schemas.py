@@ -47,6 +47,16 @@ LANDING_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CHECKOUT_LINES = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("number_of_products", T.IntegerType()),
+    T.StructField("ordered_at", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 # Stored table name -> schema.
 TABLES = {
     "shop_customers": CUSTOMERS,
@@ -54,6 +64,7 @@ TABLES = {
     "order_lines": ORDER_LINES,
     "order_shipments": SHIPMENTS,
     "landing_lines": LANDING_LINES,
+    "checkout_lines": CHECKOUT_LINES,
 }
 
 # Feed name (as in landing_lines.feed) -> schema of its records.

@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.store import read_existing
 from tillroll.sources.feed import accepted, parse_strict, rejected
-from tillroll.sources.schemas import LANDING_LINES, ORDER_LINES
+from tillroll.sources.schemas import CHECKOUT_LINES, LANDING_LINES, ORDER_LINES
 from tillroll.sources.tables import table_path
 from tillroll.sources.text import numbered_lines, whole_files
 
@@ -54,7 +55,14 @@ def feed_file_stream(spark: SparkSession, path: str, feed: str,
 
 def landing_table_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the stored landing table of ``data_dir`` (a file or a folder)."""
-    return landing_stream(spark, table_path(data_dir, "landing_lines") + "*", max_files_per_trigger)
+    return landing_stream(spark, stream_path(spark, table_path(data_dir, "landing_lines")), max_files_per_trigger)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a stream can read it: a folder as it is, a file as a pattern that only it fits."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return path if status.isDirectory() else f"{path[:-1]}[{path[-1]}]"
 
 
 def accepted_orders(stream: DataFrame) -> DataFrame:
@@ -98,7 +106,8 @@ def _batch_folders(df: DataFrame, root: str, name: str, outputs, available_now:
     _, checkpoint = _paths(root, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if len(outputs) > 1:
+            batch.persist()
         try:
             for table, select in outputs.items():
                 (select(batch).write.mode("overwrite")
@@ -111,10 +120,7 @@ def _batch_folders(df: DataFrame, root: str, name: str, outputs, available_now:
 
 
 def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(posixpath.join(root, table))
-    except Exception:
-        return None
+    return read_existing(spark, posixpath.join(root, table))
 
 
 def read_latest_per_key(spark: SparkSession, root: str, table: str, keys: list[str],
@@ -230,22 +236,35 @@ def read_daily_delivered_on_time(spark: SparkSession, root: str) -> DataFrame:
     return read_latest_per_key(spark, root, "daily_on_time", ["order_date"], ["lines", "quantity"])
 
 
-def start_hourly_order_counts(stream: DataFrame, root: str, watermark: str = "1 hour",
-                              available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Accepted order lines per hour of arrival, emitted once the watermark on
-    arrival time (latest arrival minus ``watermark``) closes the hour."""
-    counts = (accepted_orders(stream).withWatermark("received_at", watermark)
-              .groupBy(F.window("received_at", "1 hour"))
+def start_hourly_order_counts(checkout: DataFrame, root: str, late_after: str = "24 hours", available_now: bool = False,
+                              processing_time: str | None = None) -> list[StreamingQuery]:
+    """Checkout lines per UTC hour of ordering.
+
+    An hour is closed for lines that arrive ``late_after`` its end or later:
+    they go to ``<root>/late_checkout_lines``, as do lines without a time of
+    ordering.  Each line is judged by its own arrival, so batches and their
+    order change nothing; the state is one row per hour.
+    """
+    hour = F.window("ordered_at", "1 hour")
+    late = F.coalesce(F.col("received_at") >= F.date_trunc("hour", "ordered_at") + F.expr(f"interval 1 hour + interval {late_after}"), F.lit(True))
+    counts = (checkout.where(~late).groupBy(hour.alias("window"))
               .agg(F.count(F.lit(1)).alias("order_lines"),
                    F.count_if(F.col("status") == "delivered").alias("delivered_lines"),
                    F.sum("number_of_products").cast("bigint").alias("quantity"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "order_lines", "delivered_lines", "quantity"))
-    return _file_sink(counts, root, "hourly_order_counts", available_now, processing_time)
+    return [_batch_folders(counts, root, "hourly_order_counts", {"hourly_order_counts": lambda b: b},
+                           available_now, processing_time, output_mode="update"),
+            _file_sink(checkout.where(late), root, "late_checkout_lines", available_now, processing_time)]
 
 
 def read_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(root, "hourly_order_counts"))
+    return read_latest_per_key(spark, root, "hourly_order_counts", ["window_start", "window_end"],
+                               ["order_lines", "delivered_lines", "quantity"])
+
+
+def read_late_checkout_lines(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(CHECKOUT_LINES).parquet(posixpath.join(root, "late_checkout_lines"))
 
 
 def run_until_caught_up(queries) -> None:

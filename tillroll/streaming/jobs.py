@@ -1,7 +1,8 @@
 """Running the streaming jobs over a stored landing table until caught up.
 
 Each run streams the landing table of ``data_dir`` with an ``availableNow``
-trigger into a fresh folder under the shared folder, waits until every
+trigger into ``root``, going on from what is there (default: a fresh folder
+under the shared folder), waits until every
 landing row present has been processed, and returns the job's result table.
 """
 
@@ -11,46 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.ingest import strict_accepted_sql, strict_parse_sql
 from tillroll.session import fresh_dir
+from tillroll.sources.schemas import CHECKOUT_LINES
+from tillroll.sources.tables import table_path
 from tillroll.streaming import feed_stream as S
 
 
-def run_stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "stream-ingest-orders")
+def run_stream_ingest_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_dir(spark, "stream-ingest-orders")
     S.run_until_caught_up(S.start_ingest_orders(S.landing_table_stream(spark, data_dir), root, available_now=True))
     return S.read_ingested_orders(spark, root)
 
 
-def run_stream_delivered_volume_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "stream-delivered-volume")
+def run_stream_delivered_volume_by_customer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_dir(spark, "stream-delivered-volume")
     S.run_until_caught_up(S.start_delivered_volume(S.landing_table_stream(spark, data_dir), root,
                                                    available_now=True))
     return S.read_delivered_volume(spark, root)
 
 
-def run_stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "stream-dedupe-orders")
+def run_stream_dedupe_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_dir(spark, "stream-dedupe-orders")
     S.run_until_caught_up(S.start_dedupe_orders(S.landing_table_stream(spark, data_dir), root, available_now=True))
     return S.read_first_arrivals(spark, root)
 
 
-def run_stream_late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "stream-late-lines")
+def run_stream_late_order_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_dir(spark, "stream-late-lines")
     S.run_until_caught_up(S.start_late_order_lines(S.landing_table_stream(spark, data_dir), root,
                                                    available_now=True))
     return S.read_late_order_lines(spark, root)
 
 
-def run_stream_daily_delivered_volume_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "stream-daily-on-time")
+def run_stream_daily_delivered_volume_on_time(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_dir(spark, "stream-daily-on-time")
     S.run_until_caught_up(S.start_daily_delivered_on_time(S.landing_table_stream(spark, data_dir), root,
                                                           available_now=True))
     return S.read_daily_delivered_on_time(spark, root)
 
 
-def run_stream_order_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "stream-hourly-counts")
-    S.run_until_caught_up(S.start_hourly_order_counts(S.landing_table_stream(spark, data_dir), root,
-                                                      available_now=True))
+def run_stream_order_counts_with_watermark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_dir(spark, "stream-hourly-counts")
+    path = S.stream_path(spark, table_path(data_dir, "checkout_lines"))
+    checkout = spark.readStream.schema(CHECKOUT_LINES).parquet(path)
+    S.run_until_caught_up(S.start_hourly_order_counts(checkout, root, available_now=True))
     return S.read_hourly_order_counts(spark, root)
 
 
@@ -86,3 +90,11 @@ SELECT order_date, COUNT(*) AS lines, CAST(SUM(number_of_products) AS BIGINT) AS
 FROM ({_LAGGED}) AS l WHERE status = 'delivered' AND NOT (lag_days > 7)
 GROUP BY order_date
 """
+
+STREAM_ORDER_COUNTS_WITH_WATERMARK_SQL = """
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, COUNT(*) AS order_lines,
+  COUNT(*) FILTER (WHERE status = 'delivered') AS delivered_lines, CAST(SUM(number_of_products) AS BIGINT) AS quantity
+FROM (SELECT *, date_trunc('hour', ordered_at) AS window_start FROM checkout_lines WHERE ordered_at IS NOT NULL) AS c
+WHERE received_at < window_start + INTERVAL 25 HOUR
+GROUP BY window_start
+"""
