@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, stored
-from tillroll.llm.text import WHITE_SPACE, byte_set, chunks, hash_spans, mix, spans, utf8
+from tillroll.llm.text import WHITE_SPACE, byte_set, chunks, hash_spans, mix, order_by_text, spans, utf8
 from tillroll.sources.tables import table_path
 
 WORDS = 5  # in an n-gram
@@ -50,7 +50,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for i in range(WORDS):
         more = left[begin] > i
         hashes[more] = mix(hashes[more] * np.uint64(5) + words[begin[more] + i])
-    order = np.lexsort((hashes, text[begin]))
+    order = order_by_text(text[begin], hashes)
     hashes, text = hashes[order], text[begin][order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
@@ -119,7 +119,12 @@ def _ordered_sets(batch: pa.RecordBatch, order: GlobalOrder) -> tuple[np.ndarray
     hashes, bounds = shingle_sets(batch.column("text"))
     keys = order.keys(hashes)
     text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-    return keys[np.lexsort((keys, text))], bounds, set_ids(hashes, bounds)
+    return keys[order_by_text(text, keys)], bounds, set_ids(hashes, bounds)
+
+
+def _rare_count(n: Column) -> Column:
+    """How many n-grams of a set of ``n`` are its rare ones."""
+    return F.floor(n / 5) + 1
 
 
 def _rare_keys(documents: DataFrame, order: GlobalOrder) -> DataFrame:
@@ -136,7 +141,7 @@ def _rare_keys(documents: DataFrame, order: GlobalOrder) -> DataFrame:
             new &= ~np.fromiter((i in seen for i in ids.tolist()), bool, len(ids))
             seen.update(ids.tolist())
             place = np.arange(len(keys)) - np.repeat(bounds[:-1], n)
-            rare = np.flatnonzero(np.repeat(new, n) & (place < np.repeat(n + (-4 * n) // 5 + 1, n)))
+            rare = np.flatnonzero(np.repeat(new, n) & (place < np.repeat(n // 5 + 1, n)))
             text = np.searchsorted(bounds, rare, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[rare]), pa.array(ids[text]), pa.array(n[text].astype(np.int32)), pa.array(place[rare].astype(np.int32))],
@@ -175,8 +180,8 @@ def _still_possible(pairs: DataFrame, rare: DataFrame) -> DataFrame:
     """Drops ``pairs`` that cannot reach the similarity any more, going by their rare n-grams.
 
     ``rare`` holds for each set the rare n-grams that others have too, and the
-    last of these.  Of the set whose last one comes first, all n-grams up to
-    there are either among the other's rare ones or missing in it.
+    last rare one in any case.  Of the set whose last one comes first, all
+    n-grams up to there are either among the other's rare ones or missing in it.
     """
     def side(name: str) -> DataFrame:
         return rare.select(F.col("set_id").alias(name), F.col("keys").alias(f"{name}_keys"), F.col("last").alias(f"{name}_last"))
@@ -226,9 +231,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     summaries = _summaries(documents)
     order = _global_order(summaries)
     by_key = Window.partitionBy("key")
-    postings = (_rare_keys(documents.where("doc_id is not null"), order).withColumn("leader", F.first(F.struct("set_id", "n", "place")).over(by_key.orderBy("place", "n", "set_id")))
-                .withColumn("following", F.lead("set_id").over(by_key.orderBy("place", "n", "set_id")))
-                .where("set_id <> leader.set_id or following is not null").drop("following"))
+    in_order = by_key.orderBy("place", "n", "set_id")
+    # Equal sets from different partitions follow each other; one of them is enough.
+    postings = (_rare_keys(documents.where("doc_id is not null"), order)
+                .withColumn("leader", F.first(F.struct("set_id", "n", "place")).over(in_order))
+                .withColumn("previous", F.lag("set_id").over(in_order))
+                .withColumn("shared", F.min("set_id").over(by_key) < F.max("set_id").over(by_key))
+                .where((F.col("shared") | (F.col("place") + 1 == _rare_count(F.col("n")))) & ~F.col("set_id").eqNullSafe(F.col("previous")))
+                .drop("previous", "shared"))
     postings = stored(postings, "rare-shingles")
 
     first = (postings.where((F.col("set_id") != F.col("leader.set_id"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19  # small enough for the arrays made from it to stay in the processor's cache
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -130,3 +130,11 @@ def take_ragged(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np
     if not len(ends) or not ends[-1]:
         return values[:0]
     return values[np.arange(ends[-1]) + np.repeat(start - (ends - length), length)]
+
+
+def order_by_text(text: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order that sorts by text number, then by value; equal pairs come in any order."""
+    order = np.argsort(values)
+    # Numbers of 16 bits are sorted in linear time.
+    short = text.astype(np.min_scalar_type(int(text.max(initial=0))))
+    return order[np.argsort(short[order], kind="stable")]
