@@ -35,6 +35,16 @@ SORTED_BYTES = 1 << 16  # of segments sorted at once, so that they stay in the p
 BROADCAST_IDS = 1 << 20
 
 
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of anchor length from each position on."""
+    hashes = np.zeros(max(0, len(data) - ANCHOR + 1), np.uint64)
+    for at in range(0, ANCHOR, 8):
+        hashes ^= np.ndarray(len(hashes), "<u8", data, at, (1,))
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return mix(hashes)
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring stretches with the same anchor.
 
@@ -44,20 +54,13 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none.view(np.uint64), none, none
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-
-    def word(at: int) -> np.ndarray:  # eight bytes from each position on, as one number
-        return np.ndarray(len(data) - ANCHOR + 1, "<u8", padded, at, (1,))
-
-    least = np.zeros(len(data) - ANCHOR + 1, np.uint64)
-    for at in range(0, ANCHOR, 8):
-        least = mix(least ^ word(at))
+    least = _anchor_hashes(data)
     span, wanted = 1, LENGTH - ANCHOR + 1
     while span < wanted:  # the smallest hash within a growing span
         step = min(span, wanted - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    text = np.searchsorted(offsets, np.arange(len(least)), side="right") - 1
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
     inside = np.flatnonzero(np.arange(len(least)) + LENGTH <= offsets[text + 1])
     least, text = least[inside], text[inside]
     new = np.ones(len(inside), bool)
@@ -70,6 +73,19 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text[begin], least[begin], inside[begin], inside[np.append(begin[1:], len(inside)) - 1] if len(begin) else none
 
 
+def least_between(values: np.ndarray, first: np.ndarray, last: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The smallest of ``values[first..last]`` for each pair; ``logs`` holds the binary logarithms, rounded down."""
+    level = logs[last - first + 1]
+    # Row k has the smallest of 2 ** k values from each position on: two such spans cover any range.
+    spans = np.empty((int(level.max()) + 1, len(values)), np.uint8)
+    spans[0] = values
+    for k in range(1, len(spans)):
+        step = 1 << (k - 1)
+        np.minimum(spans[k - 1, :-step], spans[k - 1, step:], out=spans[k, :-step])
+    flat, row = spans.ravel(), level * np.int64(len(values))
+    return np.minimum(flat[row + first], flat[row + last + 1 - (np.int64(1) << level)])
+
+
 def sort_suffixes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of the segments, sorted: segment, position in it, and common prefix with the one before.
 
@@ -81,6 +97,9 @@ def sort_suffixes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tu
     text[take_ragged(np.arange(len(text)), ends - length, length)] = take_ragged(data, start, length) + np.uint8(1)
     empty, none = ends.astype(np.int32), np.zeros(len(ends), np.uint8)
     suffix, common = empty, none
+    logs = np.zeros(len(text) + 1, np.uint8)
+    for power in range(1, len(logs).bit_length()):
+        logs[1 << power:] = power
     for _ in range(int(length.max(initial=0))):
         # The next column: every suffix that is not a whole segment gets the symbol in front of it.
         before = text[suffix - 1]
@@ -90,8 +109,7 @@ def sort_suffixes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tu
         same = np.flatnonzero(symbol[1:] == symbol[:-1]) + 1
         raised = np.zeros(len(order), np.uint8)
         if len(same):
-            pairs = np.stack([order[same - 1] + 1, order[same] + 1], axis=1).ravel()
-            raised[same] = np.minimum(np.minimum.reduceat(np.append(common, np.uint8(255)), pairs)[::2], 254) + 1
+            raised[same] = np.minimum(least_between(common, order[same - 1] + 1, order[same], logs), 254) + 1
         # The empty suffixes come first again.
         suffix, common = np.concatenate([empty, suffix[order] - 1]), np.concatenate([none, raised])
     segment = np.searchsorted(ends, suffix)
@@ -112,6 +130,33 @@ def repeated_stretches(data: np.ndarray, start: np.ndarray, length: np.ndarray,
     return segment[whole[again]], position[whole[again]]
 
 
+def may_repeat(data: np.ndarray, start: np.ndarray, length: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Which segments may share more than their anchor with another one that has it too.
+
+    A shared stretch reaches beyond the anchor by half of what is left, or
+    more, on one side.  Segments without another that agrees on either side
+    need no sorting.
+    """
+    side = (LENGTH - ANCHOR) // 2
+    # A margin on both sides, so that the bytes next to each anchor can be read.
+    text = np.concatenate([np.zeros(side, np.uint8), take_ragged(data, start, length), np.zeros(side + ANCHOR, np.uint8)])
+    end = np.cumsum(length) + side
+    segment = np.repeat(np.arange(len(length)), length)
+    at = np.flatnonzero(_anchor_hashes(text)[side:side + len(segment)] == anchor.view(np.uint64)[segment]) + side
+    at = at[at + ANCHOR <= end[segment[at - side]]]
+    segment = segment[at - side]
+    anchor = anchor.view(np.uint64)[segment]
+    again = np.zeros(len(length), bool)
+    for first, inside in ((at - side, at - side >= (end - length)[segment]), (at + ANCHOR, at + ANCHOR + side <= end[segment])):
+        code = anchor[inside]
+        for i in range(side):
+            code = mix(code ^ text[first[inside] + i])
+        # An anchor that a segment has twice may also agree with itself, which only costs time.
+        _, number, times = np.unique(code, return_inverse=True, return_counts=True)
+        again[segment[inside][times[number] > 1]] = True
+    return again
+
+
 def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
     """``text_id`` and ``anchors``: those anchors of each text that another text has too, in parts."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,6 +243,7 @@ def _compare_segments(table: pa.Table) -> pa.Table:
     _, number, times = np.unique(anchor[first], return_inverse=True, return_counts=True)
     several = np.argsort(number, kind="stable")
     several = several[times[number[several]] > 1]
+    several = several[may_repeat(data, *(x[first[several]] for x in (start, length, anchor)))]
     block = np.cumsum(length[first[several]]) // SORTED_BYTES
     block = block[np.searchsorted(number[several], number[several])]  # an anchor's segments stay together
     found = []
