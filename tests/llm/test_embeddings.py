@@ -34,6 +34,21 @@ def test_clusters_are_found(spark):
     assert np.mean(right) > 0.97 and all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_isolated_pairs_are_found_in_a_large_label(spark):
+    rng = np.random.default_rng(1)
+    u, w = rng.normal(size=(2, 20_000, 16))
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    w -= (w * u).sum(axis=1, keepdims=True) * u
+    w /= np.linalg.norm(w, axis=1, keepdims=True)
+    vectors = np.concatenate([u, 0.932 * u + (1 - 0.932 ** 2) ** 0.5 * w]).astype(np.float32)
+    rows = [(i, v, 1, "x") for i, v in enumerate(vectors.tolist())]
+    found = {r.vec_id: r.n_links for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = np.arange(0, len(unit), 20)
+    links = (unit[asked] @ unit.T >= 0.93).sum(axis=1) - 1
+    assert sum(found[i] for i in asked.tolist()) >= 0.98 * links.sum()
+
+
 def test_odd_vectors(spark):
     # Made up: vectors without a direction, of other lengths, and repeats.
     rows = [(1, [1.0, 0.0], 1, ""), (2, [2.0, 0.0], 1, ""), (3, [1.0, 0.0], None, ""), (4, None, 1, ""), (5, [0.0, 0.0], 1, ""),

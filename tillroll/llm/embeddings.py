@@ -2,12 +2,15 @@
 
 Each pass sorts the vectors by their label and a string of random hash bits,
 so that similar vectors tend to lie side by side, and compares every vector
-with a bounded number of neighbours.  Links found in any pass join vectors
-into components.  Inside a component all links are then counted, in blocks.
+with a bounded number of neighbours.  The more vectors a label has, the more
+lie between two similar ones, so larger labels get more passes.  Links found
+in any pass join vectors into components.  Inside a component all links are
+then counted, in blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +22,8 @@ from tillroll.llm.components import connected_components, stored
 from tillroll.sources.tables import table_path
 
 MIN_COSINE = 0.93
-PASSES = 10
+LEAST_PASSES = 10
+MISSED = 0.01  # of the pairs that are only just similar, whatever the number of vectors
 HASH_BITS = 48
 NEIGHBOURS = 24
 BLOCK = 2048
@@ -46,6 +50,19 @@ def _runs(key: np.ndarray) -> Iterator[slice]:
             yield slice(int(a), int(b))
 
 
+def passes_for(rows: int, min_cosine: float = MIN_COSINE, neighbours: int = NEIGHBOURS) -> int:
+    """How many passes find all but ``MISSED`` of the isolated pairs of ``min_cosine`` among ``rows`` vectors.
+
+    Two vectors are compared in a pass if they agree on as many leading hash
+    bits as it takes to leave ``neighbours`` rows together.
+    """
+    if rows <= neighbours:
+        return LEAST_PASSES
+    same_bit = 1 - math.acos(min_cosine) / math.pi
+    found = same_bit ** math.log2(rows / neighbours)
+    return max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log(1 - found)))
+
+
 def _hash_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     """A row for each vector and pass, with the hash bits of that pass as one number."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +98,16 @@ def _in_overlapping_blocks(rows: DataFrame, neighbours: int) -> DataFrame:
     return own.unionByName(own.where((F.col("place") % BLOCK < neighbours) & (block > 0)).withColumn("block", F.col("block") - 1))
 
 
-def link_neighbours(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES,
+def link_neighbours(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int | None = None,
                     neighbours: int = NEIGHBOURS, seed: int = 3) -> DataFrame:
-    """Links (``a``, ``b``) that join what the passes find similar, at most one per vector, pass and block."""
+    """Links (``a``, ``b``) that join what the passes find similar, at most one per vector, pass and block.
+
+    Without ``passes``, the largest group of comparable vectors decides how many there are.
+    """
+    if passes is None:
+        largest = vectors.groupBy("label", "dims").count().agg(F.max("count")).first()[0]
+        passes = passes_for(largest or 0, min_cosine, neighbours)
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("place")
         ids, found = table["id"].to_numpy(), []
