@@ -2,8 +2,9 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tillroll.llm.repeats import repeated_passages, run_repeat_report, sort_suffixes, without_repeats
+from tillroll.llm.repeats import SORTED_BYTES, _segments, _shared_anchors, repeated_passages, run_repeat_report, sort_suffixes, without_repeats
 
 
 def test_suffixes_are_sorted_with_their_common_prefixes():
@@ -52,6 +53,26 @@ def test_made_up_passages(make_documents, odd_rows):
     assert report(without_repeats(documents, repeated_passages(documents))) == brute_force(rows)
 
 
+def test_a_passage_in_very_many_documents(make_documents):
+    rng = random.Random(4)
+
+    def text(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    passage, other = text(150), text(90)
+    rows = [(i, text(40) + passage + text(30) + (other if i % 300 == 7 else "")) for i in range(1200)]
+    documents = make_documents(rows, 3)
+    assert report(without_repeats(documents, repeated_passages(documents))) == brute_force(rows)
+    # All segments with one anchor are sorted together: they must fit one block.
+    texts = documents.withColumn("text_id", F.col("doc_id"))
+    asked = _shared_anchors(texts, 1).select("text_id", "anchors")
+    sizes = {}
+    for row in _segments(texts.join(asked, "text_id"), 1).collect():
+        for anchor, length in zip(np.frombuffer(row.anchors, np.int64).tolist(), np.frombuffer(row.lengths, np.int64).tolist(), strict=True):
+            sizes[anchor] = sizes.get(anchor, 0) + length
+    assert sizes and max(sizes.values()) <= SORTED_BYTES
+
+
 def test_stored_documents(spark, sf_small):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, run_repeat_report(spark, sf_small).collect())) == brute_force(rows)

@@ -11,6 +11,10 @@ each round puts one more symbol in front of every segment's suffix, which
 re-sorts the transform by a single stable pass and raises the common prefixes
 by one.  In the end, equal stretches are neighbours whose common prefix is 50
 or longer.
+
+Where very many texts share a passage, one anchor would bring a segment of
+each to one task.  The stretches with such an anchor are dealt by their own
+hashes instead, and only the smallest document of each chunk of texts travels.
 """
 
 from __future__ import annotations
@@ -32,13 +36,14 @@ LONGEST_SEGMENT = LENGTH + 2 * (LENGTH - ANCHOR)
 
 BUCKET_BYTES = 8 << 20  # of text, for which one task compares anchors and segments
 SORTED_BYTES = 1 << 16  # of segments sorted at once, so that they stay in the processor's cache
+COMMON = SORTED_BYTES // LONGEST_SEGMENT  # occurrences of an anchor from which its segments may not fit there
 BROADCAST_IDS = 1 << 20
 
 
-def _anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of the stretches of anchor length from each position on."""
-    hashes = np.zeros(max(0, len(data) - ANCHOR + 1), np.uint64)
-    for at in range(0, ANCHOR, 8):
+def _hashes(data: np.ndarray, size: int = ANCHOR) -> np.ndarray:
+    """Hashes of the stretches of ``size`` bytes from each position on."""
+    hashes = np.zeros(max(0, len(data) - size + 1), np.uint64)
+    for at in sorted({*range(0, size - 7, 8), size - 8}):
         hashes ^= np.ndarray(len(hashes), "<u8", data, at, (1,))
         hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
@@ -54,7 +59,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none.view(np.uint64), none, none
-    least = _anchor_hashes(data)
+    least = _hashes(data)
     span, wanted = 1, LENGTH - ANCHOR + 1
     while span < wanted:  # the smallest hash within a growing span
         step = min(span, wanted - span)
@@ -142,7 +147,7 @@ def may_repeat(data: np.ndarray, start: np.ndarray, length: np.ndarray, anchor:
     text = np.concatenate([np.zeros(side, np.uint8), take_ragged(data, start, length), np.zeros(side + ANCHOR, np.uint8)])
     end = np.cumsum(length) + side
     segment = np.repeat(np.arange(len(length)), length)
-    at = np.flatnonzero(_anchor_hashes(text)[side:side + len(segment)] == anchor.view(np.uint64)[segment]) + side
+    at = np.flatnonzero(_hashes(text)[side:side + len(segment)] == anchor.view(np.uint64)[segment]) + side
     at = at[at + ANCHOR <= end[segment[at - side]]]
     segment = segment[at - side]
     anchor = anchor.view(np.uint64)[segment]
@@ -158,7 +163,10 @@ def may_repeat(data: np.ndarray, start: np.ndarray, length: np.ndarray, anchor:
 
 
 def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """``text_id`` and ``anchors``: those anchors of each text that another text has too, in parts."""
+    """``text_id`` and those anchors of each text that another text has too, in parts.
+
+    ``common`` has the anchors that occur more than ``COMMON`` times, ``anchors`` the others.
+    """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal texts of this partition
         for batch in chunks(batches):
@@ -168,11 +176,8 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
             ids = ids[fresh]
             text, anchor, _, _ = anchors(*utf8(batch.column("text")))
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((text, anchor, bucket))
+            order = np.argsort(bucket, kind="stable")
             text, anchor, bucket = text[order], anchor[order], bucket[order]
-            new = np.ones(len(order), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-            text, anchor, bucket = text[new], anchor[new], bucket[new]
             found, begin = np.unique(bucket, return_index=True)
             parts = list(zip(begin, np.append(begin[1:], len(bucket)), strict=True))
             yield pa.RecordBatch.from_arrays(
@@ -186,15 +191,32 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         anchor, text = anchor[order], text[order]
         first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
         last = np.append(first[1:], len(anchor)) - 1
-        shared = np.repeat(text[first] != text[last], last - first + 1)
-        anchor, text = anchor[shared], text[shared]
+        times = last - first + 1
+        common = np.repeat(times > COMMON, times)
+        shared = np.repeat(text[first] != text[last], times)
+        shared[1:] &= (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])  # once for each text
+        anchor, text, common = anchor[shared], text[shared], common[shared]
         order = np.argsort(text, kind="stable")
-        ids, begin = np.unique(text[order], return_index=True)
-        return pa.table({"text_id": ids, "anchors": pa.ListArray.from_arrays(
-            pa.array(np.append(begin, len(text)).astype(np.int32)), pa.array(anchor[order]))})
+        anchor, common = anchor[order], common[order]
+        ids, number = np.unique(text[order], return_inverse=True)
+        lists = [pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(np.bincount(number[part], minlength=len(ids)))).astype(np.int32)), pa.array(anchor[part]))
+            for part in (~common, common)]
+        return pa.table([pa.array(ids), *lists], ["text_id", "anchors", "common"])
 
     return (texts.select("text_id", "text").mapInArrow(collect, "bucket long, anchors binary, texts binary")
-            .groupBy("bucket").applyInArrow(compare, "text_id long, anchors array<long>"))
+            .groupBy("bucket").applyInArrow(compare, "text_id long, anchors array<long>, common array<long>"))
+
+
+def _asked_runs(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``anchors`` whose anchor is among those in the text's column ``anchors``."""
+    text, anchor, first, last = anchors(data, offsets)
+    wanted = batch.column("anchors")
+    keys = wanted.flatten().to_numpy().view(np.uint64)
+    owner = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
+    # An anchor counts only in a text for which it was asked.
+    take = np.isin(mix(anchor ^ mix(text.astype(np.uint64))), mix(keys ^ mix(owner.astype(np.uint64))))
+    return text[take], anchor[take], first[take], last[take]
 
 
 def _segments(texts: DataFrame, buckets: int) -> DataFrame:
@@ -202,13 +224,7 @@ def _segments(texts: DataFrame, buckets: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             data, offsets = utf8(batch.column("text"))
-            text, anchor, first, last = anchors(data, offsets)
-            wanted = batch.column("anchors")
-            keys = wanted.flatten().to_numpy().view(np.uint64)
-            owner = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-            # An anchor counts only in a text for which it was asked.
-            take = np.isin(mix(anchor ^ mix(text.astype(np.uint64))), mix(keys ^ mix(owner.astype(np.uint64))))
-            text, anchor, first, last = text[take], anchor[take], first[take], last[take]
+            text, anchor, first, last = _asked_runs(batch, data, offsets)
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             text, bucket, anchor, first, length = text[order], bucket[order], anchor[order], first[order], (last - first + LENGTH)[order]
@@ -226,6 +242,16 @@ def _segments(texts: DataFrame, buckets: int) -> DataFrame:
     return texts.mapInArrow(cut, "bucket long, bytes binary, lengths binary, owners binary, starts binary, anchors binary")
 
 
+def _joined(doc_id: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
+    """``doc_id``, ``start`` and ``end`` of stretches, those that follow each other as one."""
+    order = np.lexsort((begin, doc_id))
+    doc_id, begin, end = doc_id[order], begin[order], end[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (doc_id[1:] != doc_id[:-1]) | (begin[1:] > begin[:-1] + 1)
+    at = np.flatnonzero(new)
+    return pa.table({"doc_id": doc_id[at], "start": begin[at], "end": np.maximum.reduceat(end, at) if len(at) else end})
+
+
 def _compare_segments(table: pa.Table) -> pa.Table:
     """Stretches of one bucket's segments that repeat one of a smaller document: ``doc_id``, ``start``, ``end``."""
     data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
@@ -260,12 +286,87 @@ def _compare_segments(table: pa.Table) -> pa.Table:
     doc_id = np.concatenate([np.repeat(owner[own], times), owner[copies]])
     end = np.concatenate([begin + LENGTH, place[copies] + length[copies]])
     begin = np.concatenate([begin, place[copies]])
-    order = np.lexsort((begin, doc_id))
-    doc_id, begin, end = doc_id[order], begin[order], end[order]
-    new = np.ones(len(order), bool)  # join stretches that follow each other
-    new[1:] = (doc_id[1:] != doc_id[:-1]) | (begin[1:] > begin[:-1] + 1)
-    at = np.flatnonzero(new)
-    return pa.table({"doc_id": doc_id[at], "start": begin[at], "end": np.maximum.reduceat(end, at) if len(at) else end})
+    return _joined(doc_id, begin, end)
+
+
+def _common_ranges(texts: DataFrame) -> DataFrame:
+    """The parts of ``texts`` (``doc_id``, ``text``, ``anchors``) whose stretches all have one of the given anchors, by chunk."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            data, offsets = utf8(batch.column("text"))
+            text, _, first, last = _asked_runs(batch, data, offsets)
+            if not len(text):
+                continue
+            begin = np.flatnonzero(np.append(True, first[1:] != last[:-1] + 1))
+            text, first, last = text[begin], first[begin], last[np.append(begin[1:], len(last)) - 1]
+            length = last - first + LENGTH
+            columns = (take_ragged(data, first, length), length, batch.column("doc_id").to_numpy()[text], first - offsets[text])
+            yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["bytes", "lengths", "owners", "starts"])
+
+    return texts.mapInArrow(cut, "bytes binary, lengths binary, owners binary, starts binary").withColumn(
+        "chunk", F.monotonically_increasing_id())
+
+
+def _stretches(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and position of each stretch in a row of ``_common_ranges``."""
+    length, owner, place = (np.frombuffer(row[c], np.int64) for c in ("lengths", "owners", "starts"))
+    start, times = np.cumsum(length) - length, length - LENGTH + 1
+    hashes = take_ragged(mix(_hashes(np.frombuffer(row["bytes"], np.uint8), LENGTH)), start, times)
+    inside = np.arange(len(hashes)) - np.repeat(np.cumsum(times) - times, times)
+    return hashes, np.repeat(owner, times), np.repeat(place, times) + inside
+
+
+def _common_repeats(ranges: DataFrame) -> DataFrame:
+    """Stretches in ``ranges`` that repeat one of a smaller document: ``doc_id``, ``start``, ``end``."""
+    buckets = max(1, 4 * (ranges.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BUCKET_BYTES)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                stretch, owner, _ = _stretches(row)
+                bucket = stretch % np.uint64(buckets)
+                order = np.lexsort((owner, stretch, bucket))
+                stretch, owner, bucket = stretch[order], owner[order], bucket[order]
+                first = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1]))
+                last = np.append(first[1:], len(stretch)) - 1
+                columns = stretch[first], owner[first], owner[last]
+                found, begin = np.unique(bucket[first], return_index=True)
+                parts = list(zip(begin, np.append(begin[1:], len(first)), strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.astype(np.int64)), pa.array(np.full(len(found), row["chunk"])),
+                     *(pa.array([c[a:b].tobytes() for a, b in parts], pa.binary()) for c in columns)],
+                    ["bucket", "chunk", "stretches", "least", "most"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        stretch, least, most = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("stretches", "least", "most"))
+        chunk = np.repeat(table["chunk"].to_numpy(), [len(x) // 8 for x in table["stretches"].to_pylist()])
+        order = np.argsort(stretch, kind="stable")
+        first = np.flatnonzero(np.append(True, stretch[order][1:] != stretch[order][:-1]))
+        overall = np.empty_like(least)
+        overall[order] = np.repeat(np.minimum.reduceat(least[order], first), np.diff(np.append(first, len(order))))
+        again = np.flatnonzero(most > overall)  # only chunks in which a larger document has it need to know
+        again = again[np.argsort(chunk[again], kind="stable")]
+        found, begin = np.unique(chunk[again], return_index=True)
+        parts = [again[a:b] for a, b in zip(begin, np.append(begin[1:], len(again)), strict=True)]
+        return pa.table([pa.array(found, pa.int64()), *(pa.array([c[p].tobytes() for p in parts], pa.binary()) for c in (stretch, overall))],
+                        ["chunk", "stretches", "least"])
+
+    def find(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        none = np.zeros(0, np.int64)
+        if not known.num_rows:
+            return _joined(none, none, none)
+        stretch, owner, place = _stretches(chunk.to_pylist()[0])
+        hashes = np.frombuffer(b"".join(known["stretches"].to_pylist()), np.uint64)
+        least = np.frombuffer(b"".join(known["least"].to_pylist()), np.int64)
+        order = np.argsort(hashes)
+        at = order[np.minimum(np.searchsorted(hashes[order], stretch), len(order) - 1)]
+        again = (hashes[at] == stretch) & (least[at] < owner)
+        return _joined(owner[again], place[again], place[again] + LENGTH)
+
+    least = (ranges.mapInArrow(collect, "bucket long, chunk long, stretches binary, least binary, most binary")
+             .groupBy("bucket").applyInArrow(compare, "chunk long, stretches binary, least binary"))
+    return ranges.groupBy("chunk").cogroup(least.groupBy("chunk")).applyInArrow(find, "doc_id long, start long, end long")
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -284,12 +385,19 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     owners = known.groupBy("text_id").agg(F.min("doc_id").alias("owner"))
 
     shared = stored(_shared_anchors(texts, buckets), "shared-anchors")
-    asked = shared.groupBy("text_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")).join(owners, "text_id")
-    asked = stored(asked.select(F.col("owner").alias("doc_id"), "anchors"), "asked-anchors")
-    ids = asked.select("doc_id")
-    chosen = texts.select("doc_id", "text").join(F.broadcast(ids) if asked.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
-    found = _segments(chosen.join(asked, "doc_id"), buckets).groupBy("bucket").applyInArrow(
+    asked = shared.groupBy("text_id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("anchors", "common"))).join(owners, "text_id")
+    asked = stored(asked.select(F.col("owner").alias("doc_id"), "anchors", "common"), "asked-anchors")
+
+    def with_anchors(column: str) -> DataFrame:
+        some = asked.where(F.size(column) > 0).select("doc_id", F.col(column).alias("anchors"))
+        ids = some.select("doc_id")
+        chosen = texts.select("doc_id", "text").join(F.broadcast(ids) if some.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+        return chosen.join(some, "doc_id")
+
+    found = _segments(with_anchors("anchors"), buckets).groupBy("bucket").applyInArrow(
         _compare_segments, "doc_id long, start long, end long")
+    if not asked.where(F.size("common") > 0).isEmpty():
+        found = found.unionByName(_common_repeats(stored(_common_ranges(with_anchors("common")), "common-ranges")))
     copies = known.join(owners, "text_id").where("doc_id > owner").select(
         "doc_id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").cast("long").alias("end"))
     return found.unionByName(copies).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
