@@ -26,3 +26,13 @@ def test_report_matches_sql(spark, sample_dir, job, sql):
     expected = rows_of_duck(con, sql)
     assert expected, "the SQL statement selects nothing"
     assert_same_rows(rows_of_spark(job(spark, sample_dir)), expected)
+
+
+def test_discounted_prices_are_exact(spark, sample_dir):
+    """A tenth off is price - price / 10, to the last bit (0.9 * price differs for some prices)."""
+    def prices(rows):
+        return sorted((r[0], r[2], r[3]) for r in rows if r[3] is not None)
+
+    found = prices(R.run_product_discount_and_type(spark, sample_dir).collect())
+    assert found and found == prices(duck_connection(sample_dir).execute(R.PRODUCT_DISCOUNT_AND_TYPE_SQL).fetchall())
+    assert all(new == price - price / 10 for _, price, new in found)

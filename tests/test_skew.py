@@ -25,7 +25,7 @@ def skewed_dir(spark, sf_small, tmp_path_factory):
         "customer_id", F.when(F.xxhash64("order_id") % 3 == 0, F.lit(HOT_CUSTOMER)).otherwise(F.col("customer_id")))
     lines.repartition(8).write.parquet(str(out / "order_lines.parquet"))
     for name, df in (("shop_customers", t.customers), ("catalog_products", t.products),
-                     ("order_shipments", t.shipments), ("landing_lines", t.landing)):
+                     ("order_shipments", t.shipments), ("landing_lines", t.landing), ("checkout_lines", t.checkout)):
         df.write.parquet(str(out / f"{name}.parquet"))
     return str(out)
 

@@ -16,7 +16,7 @@ def amount(quantity: Column | str = "number_of_products", price: Column | str =
     return q.cast("double") * p.cast("double")
 
 
-def discounted(price: Column | str = "price", threshold: float = 50000.0, factor: float = 0.9) -> Column:
-    """``price * factor`` when the price is strictly above ``threshold``, else NULL."""
+def discounted(price: Column | str = "price", threshold: float = 50000.0, share: float = 10.0) -> Column:
+    """``price`` less its ``share``-th part when it is strictly above ``threshold``, else NULL."""
     p = F.col(price) if isinstance(price, str) else price
-    return F.when(p > F.lit(threshold), p * F.lit(factor))
+    return F.when(p > F.lit(threshold), p - p / F.lit(share))

@@ -205,12 +205,12 @@ GROUP BY customer_id
 
 # --- product_discount_and_type ---------------------------------------------
 
-def product_discount_and_type(products: DataFrame, threshold: float = 50000.0, factor: float = 0.9,
+def product_discount_and_type(products: DataFrame, threshold: float = 50000.0, share: float = 10.0,
                               rules=DEVICE_TYPE_RULES) -> DataFrame:
     """Every catalogue row with a discounted price above ``threshold`` and a
     device type from the first matching name rule."""
     return products.select("id", "name", "price",
-                           discounted("price", threshold, factor).alias("new_price"),
+                           discounted("price", threshold, share).alias("new_price"),
                            classify_by_rules(F.col("name"), rules).alias("type"))
 
 
@@ -226,7 +226,7 @@ DEVICE_TYPE_SQL = """CASE WHEN contains(name, 'Phone') THEN 'phone'
 
 PRODUCT_DISCOUNT_AND_TYPE_SQL = f"""
 SELECT id, name, price,
-       CASE WHEN price > 50000 THEN price * CAST(0.9 AS DOUBLE) END AS new_price,
+       CASE WHEN price > 50000 THEN price - price / 10 END AS new_price,
        {DEVICE_TYPE_SQL} AS type
 FROM catalog_products
 """

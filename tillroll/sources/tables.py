@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The five retail tables of one data folder, read on first use."""
+    """The retail tables of one data folder, read on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -59,3 +59,7 @@ class Tables:
     @property
     def landing(self) -> DataFrame:
         return self._read("landing_lines")
+
+    @property
+    def checkout(self) -> DataFrame:
+        return self._read("checkout_lines")
