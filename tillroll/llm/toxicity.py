@@ -28,6 +28,7 @@ FLOOR = 0.6  # words less similar than this to every landmark count as unlike th
 SHARPNESS = 4
 
 LANDMARKS = 128
+FEW = 8  # landmarks that share a bound
 LEAST_GAIN = 9.0  # of a landmark word, in nats over all toxic documents that have it
 # Training reads the whole texts of at most so many labelled documents.
 MAX_LABELLED = 6000
@@ -152,6 +153,8 @@ class Landmarks:
             self.weight[row, word] = weight
             self.row[known] = np.arange(len(known))
             self.nearest[known] = self.weight.max(axis=1, initial=0)
+        # The largest weight of each key among every few landmarks in a row.
+        self.nearest_few = np.maximum.reduceat(self.weight, np.arange(0, len(self.words), FEW), axis=1) if self.words else self.weight
 
     def similarity(self) -> np.ndarray:
         return _sharpen(self.weight.T @ self.weight)
@@ -159,8 +162,8 @@ class Landmarks:
     def similar_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words that are similar to some landmark, and their similarities to all.
 
-        Most words are ruled out by a bound: the closest landmark for each
-        subsequence by itself, against a norm that is never too large.
+        Most words are ruled out by bounds: the closest landmark for each
+        subsequence by itself, first of all landmarks, then of a few at a time.
         """
         none = np.zeros(0, np.int64), np.zeros((0, len(self.words)))
         if not len(words.first) or not self.words:
@@ -171,8 +174,15 @@ class Landmarks:
         word = word[known]
         if not len(word):
             return none
+        row, weight = self.row[key[known]], weight[known, None].astype(np.float32)
         begin = np.flatnonzero(np.diff(word, prepend=-1))
-        similar = np.add.reduceat(self.weight[self.row[key[known]]] * weight[known, None].astype(np.float32), begin)
+        close = (np.add.reduceat(self.nearest_few[row] * weight, begin) > 0.99 * FLOOR).any(axis=1)
+        kept = np.repeat(close, np.diff(np.append(begin, len(word))))
+        word, row, weight = word[kept], row[kept], weight[kept]
+        if not len(word):
+            return none
+        begin = np.flatnonzero(np.diff(word, prepend=-1))
+        similar = np.add.reduceat(self.weight[row] * weight, begin)
         near = (similar >= FLOOR).any(axis=1)
         return word[begin][near], _sharpen(similar[near])
 
@@ -182,7 +192,7 @@ def _sharpen(similar: np.ndarray) -> np.ndarray:
     return similar ** SHARPNESS
 
 
-def blocks(data: np.ndarray, size: int = 1 << 19) -> Iterator[tuple[int, int]]:
+def blocks(data: np.ndarray, size: int = 1 << 16) -> Iterator[tuple[int, int]]:
     """Cuts texts into blocks of about ``size`` bytes, each ending with white space before a word of several letters."""
     start = 0
     while start < len(data):
@@ -310,7 +320,7 @@ def choose_landmarks(labelled: DataFrame, count: int = LANDMARKS) -> list[str]:
     for number in range(len(best)):
         if len(taken) < count and alike[number, number] > 0.5 and alike[number, taken].max(initial=0) < 0.95:
             taken.append(number)
-    return [table.words[i] for i in taken]
+    return sorted(table.words[i] for i in taken)  # so that words with one stem share a bound
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
