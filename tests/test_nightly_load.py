@@ -63,25 +63,41 @@ def test_days_go_on_from_the_one_before(tables, feed):
     assert [r.price for r in tables.table("products").collect()] == [6.0]
     assert tables.table("orders").count() == 2
     assert sorted(r.reason for r in tables.quarantine().collect()) == ["blank", "no id", "type"]
-    assert not tables.load(dt.date(2020, 1, 2), feed) and result(tables) == EXPECTED
+    assert tables.load([dt.date(2020, 1, 2)], feed) == [] and result(tables) == EXPECTED
 
 
 def test_a_stopped_load_is_invisible_and_done_again(tables, feed, monkeypatch):
-    tables.load(dt.date(2020, 1, 1), feed)
+    tables.load([dt.date(2020, 1, 1)], feed)
     before = {name: sorted(map(str, tables.table(name).collect())) for name in N.FEEDS}
-    tables.write_records(dt.date(2020, 1, 2), feed)  # stops after writing its records
+    tables.stage([dt.date(2020, 1, 2)], feed)  # stops after writing its records
 
     def stop(rows):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
         patched.setattr(tables, "_finish", stop)  # stops just before it would become visible
-        tables.load(dt.date(2020, 1, 2), feed)
+        tables.load([dt.date(2020, 1, 2)], feed)
     assert {name: sorted(map(str, tables.table(name).collect())) for name in N.FEEDS} == before
     assert tables.load_new_days(feed) == [dt.date(2020, 1, 2), dt.date(2020, 1, 3)]
     assert result(tables) == EXPECTED
 
 
+def test_a_stop_between_two_days_keeps_the_first(tables, feed, monkeypatch):
+    finish, done = tables._finish, []
+
+    def stop_at_second(rows):
+        if done:
+            raise RuntimeError("stopped")
+        done.append(rows)
+        finish(rows)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(tables, "_finish", stop_at_second)
+        tables.load_new_days(feed)
+    assert {r[0] for r in result(tables)} == {1}
+    assert tables.load_new_days(feed) == [dt.date(2020, 1, 2), dt.date(2020, 1, 3)] and result(tables) == EXPECTED
+
+
 def test_a_stopped_start_is_done_again(spark, tmp_path, monkeypatch):
     tables = N.NightlyTables(spark, str(tmp_path))
     empty = {feed: spark.createDataFrame([], schema) for feed, schema in N.FEEDS.items()}

@@ -32,7 +32,7 @@ RECORDS = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("received_at", T.TimestampType()), T.StructField("line", T.StringType()),
     T.StructField("reason", T.StringType()), *_FIELDS.values(),
-    T.StructField("load", T.StringType()), T.StructField("feed", T.StringType())])
+    T.StructField("day", T.DateType()), T.StructField("feed", T.StringType())])
 LOADS = "number long, load_date date, load string, feed string, lines long, accepted long, stored_rows long"
 KEYED_FEEDS = tuple(feed for feed in FEEDS if feed != "orders")  # a record replaces the rows of its id
 NO_ID, BLANK = "no id", "blank"
@@ -54,8 +54,8 @@ class NightlyTables:
 
     * ``start-<id>/<feed>/``  a table as it was at the start
     * ``start-<id>/ids/``     how many rows each id had in it
-    * ``records/load=<id>/``  every line that a load took, accepted or rejected
-    * ``loads/``              the finished loads, a file for each; what isn't listed here doesn't exist
+    * ``records/batch=<id>/day=<day>/``  every line that a load took, accepted or rejected
+    * ``loads/``              the finished loads, a file for each day; what isn't listed here doesn't exist
 
     A load that stops before its file is added leaves nothing visible, and the
     next run does it again.  One run at a time may load into a folder.
@@ -97,7 +97,7 @@ class NightlyTables:
         if not loads:
             return self.spark.createDataFrame([], RECORDS)
         return self.spark.read.schema(RECORDS).option("basePath", self._path("records")).parquet(
-            *[self._path("records", f"load={load}") for load in loads])
+            *[self._path("records", load) for load in loads])
 
     def _loads(self) -> list[str]:
         return sorted({r.load for r in self._finished() if r.number})
@@ -121,43 +121,54 @@ class NightlyTables:
         return (self.spark.read.schema(LOADS).parquet(self._path("loads")).where("lines > 0")
                 .select("load_date", "feed", "lines", "accepted", "stored_rows"))
 
-    def write_records(self, day: dt.date, landing: DataFrame) -> str:
-        """Stores the lines that arrived on ``day`` (UTC) as a new load, which isn't finished yet."""
-        load = f"{day}-{uuid.uuid4().hex[:12]}"
-        first = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+    def stage(self, days: list[dt.date], landing: DataFrame) -> str:
+        """Stores the lines that arrived on ``days`` (UTC) by day and feed, to be loaded from there."""
+        batch = f"batch={uuid.uuid4().hex[:12]}"
+        first, last = (int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp()) for d in (min(days), max(days)))
         received = F.col("received_at")
-        lines = landing.where((received >= F.timestamp_seconds(F.lit(first))) & (received < F.timestamp_seconds(F.lit(first + 86400))))
-        classify_lines(lines).write.partitionBy("feed").parquet(self._path("records", f"load={load}"))
-        return load
+        lines = landing.where((received >= F.timestamp_seconds(F.lit(first))) & (received < F.timestamp_seconds(F.lit(last + 86400)))
+                              & utc_date(received).isin(*days))
+        (classify_lines(lines).withColumn("day", utc_date(received))
+         .write.partitionBy("day", "feed").parquet(self._path("records", batch)))
+        return batch
 
-    def load(self, day: dt.date, landing: DataFrame) -> bool:
-        """Loads the lines that arrived on ``day``; False if that was done before."""
+    def load(self, days: list[dt.date], landing: DataFrame) -> list[dt.date]:
+        """Loads each of ``days`` that wasn't loaded yet, in order; returns those.
+
+        All lines are parsed and counted together, then one day after the other is finished.
+        """
         finished = self._finished()
-        if any(r.load_date == day for r in finished):
-            return False
-        load = self.write_records(day, landing)
-        new = self._records([load])
-        counts = new.groupBy("feed").agg(F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("accepted"))
-        # Each id that came has one row now, and had one since an earlier load or else as many as at the start.
+        days = sorted(set(days) - {r.load_date for r in finished})
+        if not days:
+            return []
+        batch = self.stage(days, landing)
+        new = self._records([batch])
+        counts = new.groupBy("day", "feed").agg(F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("accepted"))
+        # An id that comes for the first time has one row from then on, instead of as many as at the start.
         keyed = F.col("feed").isin(*KEYED_FEEDS) & F.col("reason").isNull()
-        ids = new.where(keyed).select("feed", "id").distinct()
-        known = (self._records(self._loads()).where(keyed).select("feed", "id").distinct().withColumn("known", F.lit(1)))
+        ids = new.where(keyed).groupBy("feed", "id").agg(F.min("day").alias("day"))
+        known = self._records(self._loads()).where(keyed).select("feed", "id").distinct()
         start = self.spark.read.schema("feed string, id long, rows long").parquet(
             self._path(next(r.load for r in finished if not r.number), "ids"))
-        more = (ids.join(known, ["feed", "id"], "left").join(start, ["feed", "id"], "left")
-                .groupBy("feed").agg(F.sum(1 - F.coalesce("known", "rows", F.lit(0))).alias("more")))
+        more = (ids.join(known, ["feed", "id"], "left_anti").join(start, ["feed", "id"], "left")
+                .groupBy("day", "feed").agg(F.sum(1 - F.coalesce("rows", F.lit(0))).alias("more")))
+        found = counts.join(more, ["day", "feed"], "left").collect()  # a row for each day and feed
         stored = {r.feed: r.stored_rows for r in finished}  # after the last load with lines of the feed
-        rows = [(max(r.number for r in finished) + 1, day, load, r.feed, r.lines, r.accepted,
-                 stored[r.feed] + (r.accepted if r.feed == "orders" else r.more or 0))
-                for r in counts.join(more, "feed", "left").collect()]
-        if rows:
-            self._finish(rows)
-        return True
+        number = max(r.number for r in finished)
+        loaded = []
+        for day in days:
+            rows = [r for r in found if r.day == day]
+            stored |= {r.feed: stored[r.feed] + (r.accepted if r.feed == "orders" else r.more or 0) for r in rows}
+            if rows:
+                number += 1
+                self._finish([(number, day, f"{batch}/day={day}", r.feed, r.lines, r.accepted, stored[r.feed]) for r in rows])
+                loaded.append(day)
+        return loaded
 
     def load_new_days(self, landing: DataFrame) -> list[dt.date]:
-        """Loads every day with lines that wasn't loaded yet, in order, each in a run of its own."""
-        days = landing.select(utc_date(F.col("received_at")).alias("day")).distinct().orderBy("day").collect()
-        return [r.day for r in days if r.day is not None and self.load(r.day, landing)]
+        """Loads every day with lines that wasn't loaded yet."""
+        days = landing.select(utc_date(F.col("received_at")).alias("day")).distinct().collect()
+        return self.load([r.day for r in days if r.day is not None], landing)
 
 
 def run_nightly_feed_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
