@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import decontaminate, ngram_join, packing, quality, repeats
-from tillroll.llm.components import stored
+from tillroll.operators.components import stored
 from tillroll.llm.vocabularies import vocabulary_file
 from tillroll.sources.tables import table_path
 
