@@ -135,6 +135,41 @@ def test_every_checkout_line_is_counted_or_late(spark, sf_tiny, tmp_path):
     assert_same_rows(*results)
 
 
+MATCHED = {  # order: day of its first arrival, day of its shipment's arrival
+    1: (3, 10), 2: (3, None), 3: (20, 6), 4: (1, 15), 5: (1, None), 6: (10, 9)}
+
+
+def _orders_and_shipments():
+    """Made-up lines in an order in which early orders arrive last."""
+    def line(feed, order, day, name="a", seconds=0):
+        text = f"1\t{order}\t1\t1\t2020-01-01\tx" if feed == "orders" else f"{order}\t2020-01-{day:02d}\t\t\tA\tB"
+        return (f"incoming/{feed}/{name}.tsv", order, feed, dt.datetime(2020, 1, day) + dt.timedelta(seconds=seconds), text)
+
+    return [line("orders_info", 1, 10), line("orders", 1, 8), line("orders", 1, 3), line("orders_info", 1, 12), line("orders", 2, 3),
+            line("orders_info", 3, 6), line("orders", 3, 20), line("orders_info", 3, 5), line("orders_info", 4, 15), line("orders", 4, 1),
+            line("orders_info", 5, 15, seconds=1), line("orders", 5, 30), line("orders", 5, 1), line("orders_info", 6, 9, "b"),
+            line("orders_info", 6, 9, "a"), line("orders", 6, 10), line("orders_info", 7, 9)]
+
+
+@pytest.mark.parametrize("runs", [1, 4])
+def test_orders_meet_their_shipments(spark, tmp_path, runs):
+    """However the arrivals are batched, and with a restart after each batch."""
+    rows, source, root = _orders_and_shipments(), str(tmp_path / "source"), str(tmp_path / "out")
+    assert S.read_matched_orders(spark, root).collect() == []
+    for run in range(runs):
+        spark.createDataFrame(rows[run::runs], LANDING_DDL).coalesce(1).write.mode("append").parquet(source)
+        S.run_until_caught_up(S.start_match_orders(S.landing_stream(spark, source), S.landing_stream(spark, source), root, available_now=True))
+    found = S.read_matched_orders(spark, root).collect()
+    assert {r.order_id: (r.order_received_at.day, r.shipment_received_at and r.shipment_received_at.day) for r in found} == MATCHED
+    assert {r.order_id: r.departure_date and r.departure_date.day for r in found} == {o: s for o, (_, s) in MATCHED.items()}
+
+
+def test_results_are_empty_before_the_first_batch(spark, tmp_path):
+    for read in (S.read_ingested_orders, S.read_delivered_volume, S.read_first_arrivals, S.read_daily_delivered_on_time,
+                 S.read_hourly_order_counts):
+        assert read(spark, str(tmp_path)).collect() == []
+
+
 def test_streams_read_the_landing_table_alone(spark, sf_tiny, tmp_path):
     table = spark.read.parquet(f"{sf_tiny}/landing_lines.parquet").limit(50)
     for name, as_file in (("file", True), ("folder", False)):
@@ -160,6 +195,7 @@ TABLE_CASES = [
     (J.run_stream_dedupe_orders, J.STREAM_DEDUPE_ORDERS_SQL),
     (J.run_stream_late_order_lines, J.STREAM_LATE_ORDER_LINES_SQL),
     (J.run_stream_daily_delivered_volume_on_time, J.STREAM_DAILY_DELIVERED_VOLUME_ON_TIME_SQL),
+    (J.run_stream_match_orders_with_shipments, J.STREAM_MATCH_ORDERS_WITH_SHIPMENTS_SQL),
 ]
 
 

@@ -25,13 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.store import read_existing
-from tillroll.sources.feed import accepted, parse_strict, rejected
+from tillroll.sources.feed import accepted, parse_permissive, parse_strict, rejected
 from tillroll.sources.schemas import CHECKOUT_LINES, LANDING_LINES, ORDER_LINES
 from tillroll.sources.tables import table_path
 from tillroll.sources.text import numbered_lines, whole_files
 
 ORDER_COLUMNS = ORDER_LINES.fieldNames()
 LATE_AFTER_DAYS = 7
+MATCH_WITHIN_DAYS = 14
+SHIPMENT_RECORD = ("struct<received_at: timestamp, source_file: string, line_no: bigint, departure_date: date, "
+                   "delivery_date: date>")
 
 
 def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -123,12 +126,12 @@ def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame | None
     return read_existing(spark, posixpath.join(root, table))
 
 
-def read_latest_per_key(spark: SparkSession, root: str, table: str, keys: list[str],
-                        values: list[str]) -> DataFrame | None:
-    """The newest emitted row per key of an update-mode output."""
+def read_latest_per_key(spark: SparkSession, root: str, table: str, keys: list[str], values: list[str],
+                        schema: str) -> DataFrame:
+    """The newest emitted row per key of an update-mode output with ``schema``; no rows before the first batch."""
     batches = read_batches(spark, root, table)
     if batches is None:
-        return None
+        return spark.createDataFrame([], schema).select(*keys, *values)
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return batches.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
@@ -170,7 +173,8 @@ def start_delivered_volume(stream: DataFrame, root: str, status: str = "delivere
 
 def read_delivered_volume(spark: SparkSession, root: str) -> DataFrame:
     return read_latest_per_key(spark, root, "delivered_volume", ["customer_id"],
-                               ["products_number", "count_delivered"])
+                               ["products_number", "count_delivered"],
+                               "customer_id bigint, products_number bigint, count_delivered bigint")
 
 
 def start_dedupe_orders(stream: DataFrame, root: str, available_now: bool = False,
@@ -188,7 +192,10 @@ def start_dedupe_orders(stream: DataFrame, root: str, available_now: bool = Fals
 
 
 def read_first_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    lineage = "source_file string, line_no bigint, received_at timestamp"
     batches = read_batches(spark, root, "first_arrivals")
+    if batches is None:
+        return spark.createDataFrame([], ORDER_LINES).join(spark.createDataFrame([], lineage))
     first = F.min(F.struct("received_at", "source_file", "line_no")).alias("first")
     return (batches.groupBy(*ORDER_COLUMNS).agg(first)
             .select(*ORDER_COLUMNS, "first.source_file", "first.line_no", "first.received_at"))
@@ -233,7 +240,8 @@ def start_daily_delivered_on_time(stream: DataFrame, root: str, late_after_days:
 
 
 def read_daily_delivered_on_time(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest_per_key(spark, root, "daily_on_time", ["order_date"], ["lines", "quantity"])
+    return read_latest_per_key(spark, root, "daily_on_time", ["order_date"], ["lines", "quantity"],
+                               "order_date date, lines bigint, quantity bigint")
 
 
 def start_hourly_order_counts(checkout: DataFrame, root: str, late_after: str = "24 hours", available_now: bool = False,
@@ -260,13 +268,53 @@ def start_hourly_order_counts(checkout: DataFrame, root: str, late_after: str =
 
 def read_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
     return read_latest_per_key(spark, root, "hourly_order_counts", ["window_start", "window_end"],
-                               ["order_lines", "delivered_lines", "quantity"])
+                               ["order_lines", "delivered_lines", "quantity"],
+                               "window_start timestamp, window_end timestamp, order_lines bigint, "
+                               "delivered_lines bigint, quantity bigint")
 
 
 def read_late_checkout_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(CHECKOUT_LINES).parquet(posixpath.join(root, "late_checkout_lines"))
 
 
+def start_match_orders(orders: DataFrame, shipments: DataFrame, root: str, within_days: int = MATCH_WITHIN_DAYS,
+                       available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Finds the shipment record of each new order while both feeds arrive.
+
+    ``orders`` and ``shipments`` are streams of landing rows.  An order's earliest arrival
+    can still move and so can its shipment, so the state keeps, per order, the
+    earliest arrival and all shipment records seen, also those without
+    an order yet.  An order has few of them; repeats of a record are kept once.
+    """
+    record = F.struct("received_at", "source_file", "line_no", "departure_date", "delivery_date")
+    placed = accepted_orders(orders).select("order_id", F.col("received_at").alias("order_received_at"),
+                                            F.lit(None).cast(SHIPMENT_RECORD).alias("record"))
+    shipped = (parse_permissive(shipments, "orders_info").where(F.col("id").isNotNull())
+               .select(F.col("id").alias("order_id"), F.lit(None).cast("timestamp").alias("order_received_at"),
+                       record.cast(SHIPMENT_RECORD).alias("record")))
+    known = (placed.unionByName(shipped).groupBy("order_id")
+             .agg(F.min("order_received_at").alias("order_received_at"), F.collect_set("record").alias("records")))
+
+    def match(batch: DataFrame) -> DataFrame:
+        distance = within_days * 86_400_000_000
+        near = F.filter("records", lambda r: F.abs(F.unix_micros(r.received_at) - F.unix_micros("order_received_at")) <= distance)
+        first = F.array_min(near)  # by arrival, then file and line
+        return (batch.where(F.col("order_received_at").isNotNull()).withColumn("first", first)
+                .select("order_id", "order_received_at", F.col("first.received_at").alias("shipment_received_at"),
+                        "first.departure_date", "first.delivery_date"))
+
+    return _batch_folders(known, root, "matched_orders", {"matched_orders": match}, available_now, processing_time,
+                          output_mode="update")
+
+
+def read_matched_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every order so far; all columns of the shipment are NULL while it has none."""
+    return read_latest_per_key(spark, root, "matched_orders", ["order_id"],
+                               ["order_received_at", "shipment_received_at", "departure_date", "delivery_date"],
+                               "order_id bigint, order_received_at timestamp, shipment_received_at timestamp, "
+                               "departure_date date, delivery_date date")
+
+
 def run_until_caught_up(queries) -> None:
     """Waits for ``availableNow`` queries to process everything present."""
     for query in queries if isinstance(queries, list) else [queries]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.ingest import strict_accepted_sql, strict_parse_sql
+from tillroll.plans.ingest import permissive_sql, strict_accepted_sql, strict_parse_sql
 from tillroll.session import fresh_dir
 from tillroll.sources.schemas import CHECKOUT_LINES
 from tillroll.sources.tables import table_path
@@ -58,6 +58,13 @@ def run_stream_order_counts_with_watermark(spark: SparkSession, data_dir: str, r
     return S.read_hourly_order_counts(spark, root)
 
 
+def run_stream_match_orders_with_shipments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_dir(spark, "stream-match-orders")
+    orders, shipments = (S.landing_table_stream(spark, data_dir) for _ in range(2))
+    S.run_until_caught_up(S.start_match_orders(orders, shipments, root, available_now=True))
+    return S.read_matched_orders(spark, root)
+
+
 # --- SQL statements of the final results once every landing row has arrived ----
 
 _ACCEPTED_ORDERS = f"SELECT * FROM ({strict_parse_sql('orders')}) AS s WHERE reason IS NULL"
@@ -98,3 +105,13 @@ FROM (SELECT *, date_trunc('hour', ordered_at) AS window_start FROM checkout_lin
 WHERE received_at < window_start + INTERVAL 25 HOUR
 GROUP BY window_start
 """
+
+STREAM_MATCH_ORDERS_WITH_SHIPMENTS_SQL = f"""
+WITH placed AS (SELECT order_id, MIN(received_at) AS order_received_at FROM ({_ACCEPTED_ORDERS}) AS a GROUP BY order_id),
+shipped AS (SELECT p.*, l.received_at FROM ({permissive_sql('orders_info')}) AS p
+            JOIN landing_lines l USING (source_file, line_no) WHERE p.id IS NOT NULL)
+SELECT o.order_id, o.order_received_at, s.received_at AS shipment_received_at, s.departure_date, s.delivery_date
+FROM placed o LEFT JOIN shipped s ON s.id = o.order_id
+  AND s.received_at BETWEEN o.order_received_at - INTERVAL 14 DAY AND o.order_received_at + INTERVAL 14 DAY
+QUALIFY ROW_NUMBER() OVER (PARTITION BY o.order_id ORDER BY s.received_at, s.source_file, s.line_no) = 1
+"""
