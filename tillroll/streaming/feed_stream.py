@@ -48,7 +48,8 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def feed_file_stream(spark: SparkSession, path: str, feed: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming landing rows read straight from feed files arriving under
-    ``path``, each file numbered line by line (see ``read_feed_files``)."""
+    ``path``, each file numbered line by line.  A file is one row at first, so it
+    must stay under 2 GB; ``read_feed_files`` has no such limit."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
