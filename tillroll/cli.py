@@ -16,14 +16,29 @@ import sys
 if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tillroll.plans import analytics, estimates, ingest, operator_jobs, quality, reports, upserts
+from tillroll.plans import (
+    analytics,
+    erasure,
+    estimates,
+    identities,
+    ingest,
+    nightly_load,
+    operator_jobs,
+    prices,
+    quality,
+    recommend,
+    reports,
+    sales_cube,
+    upserts,
+)
 from tillroll.session import build_session
 from tillroll.streaming import jobs as streams
 
 
 def _collect_jobs() -> dict:
     jobs = {}
-    for module in (reports, ingest, quality, analytics, estimates, upserts, streams):
+    for module in (reports, ingest, quality, analytics, prices, identities, recommend, sales_cube, estimates, upserts,
+                   nightly_load, erasure, streams):
         for name in dir(module):
             if name.startswith("run_"):
                 jobs[name[len("run_"):]] = getattr(module, name)
