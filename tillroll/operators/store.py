@@ -31,6 +31,17 @@ def read_existing(spark: SparkSession, path: str, schema: T.StructType | str | N
         return None
 
 
+def append_rows(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> None:
+    """Adds a few rows to the Parquet table at ``path`` as one file, so that readers see all of them or none.
+
+    The rows are literals of the plan, which is much quicker than sending them through a Python worker.
+    """
+    fields = T.StructType.fromDDL(schema).fields
+    structs = [F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields, strict=True)])
+               for row in rows]
+    spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs))).write.mode("append").parquet(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
     writer = df.write.mode(mode).format(fmt)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.parse import drop_trailing_cr
 from tillroll.operators.merge import latest_per_key, upsert
-from tillroll.operators.store import read_existing
+from tillroll.operators.store import append_rows, read_existing
 from tillroll.plans.ingest import permissive_sql, strict_parse_sql
 from tillroll.session import fresh_dir
 from tillroll.sources.feed import LINEAGE, STRICT_FEEDS, parse_permissive, parse_strict
@@ -74,7 +74,7 @@ class NightlyTables:
         return [] if loads is None else loads.orderBy("number", "feed").collect()
 
     def _finish(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, LOADS).coalesce(1).write.mode("append").parquet(self._path("loads"))
+        append_rows(self.spark, rows, LOADS, self._path("loads"))
 
     def start(self, tables: dict[str, DataFrame]) -> None:
         """Stores the tables (by feed) to start from, unless that was done before."""
