@@ -30,8 +30,10 @@ SHARPNESS = 4
 LANDMARKS = 128
 FEW = 8  # landmarks that share a bound
 LEAST_GAIN = 9.0  # of a landmark word, in nats over all toxic documents that have it
+COVER = 6  # landmark words in a toxic document from which on it asks for no more
+LEAST_RATIO = 8.0  # how many times more often toxic documents have a landmark word than clean ones
 # Training reads the whole texts of at most so many labelled documents.
-MAX_LABELLED = 6000
+MAX_LABELLED = 10_000
 WITNESS_ROUNDS = 4
 
 FLAG_SCORE = 0.7
@@ -287,53 +289,70 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``labelled_id``, ``toxic`` and prepared ``text`` of the labelled documents that aren't held out.
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """``labelled_id``, ``toxic`` and prepared ``text`` of labelled documents that aren't held out.
 
-    Labels other than 0 and 1, and labels without a document, are ignored.
+    Of more than ``max_labelled`` such labels, those whose ids hash lowest are
+    used; so few can be broadcast, and no text is shuffled.  Labels other
+    than 0 and 1, and labels without a document, are ignored.
     """
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-             .select(F.col("doc_id").alias("labelled_id"), (F.col("toxic") == 1).alias("toxic")).distinct())
+             .select(F.col("doc_id").alias("labelled_id"), (F.col("toxic") == 1).alias("toxic")).distinct()
+             .orderBy(F.xxhash64("labelled_id"), "labelled_id", "toxic").limit(max_labelled))
     texts = documents.select("doc_id", prepared(F.col("text")).alias("text"))
-    return texts.join(known, texts.doc_id == known.labelled_id).select("labelled_id", "toxic", "text")
+    return texts.join(F.broadcast(known), texts.doc_id == known.labelled_id).select("labelled_id", "toxic", "text")
 
 
 def choose_landmarks(labelled: DataFrame, count: int = LANDMARKS) -> list[str]:
     """The words that tell toxic documents apart best, no two of them nearly the same.
 
-    A word counts once for each document.  Words come in order of how much
-    more often toxic documents have them than by chance.
+    A word counts once for each document.  Words are taken by how much more
+    often toxic documents have them than by chance, counting only documents that have fewer
+    than ``COVER`` of those taken before.  So the other words of a text with many copies aren't taken for insults.
     """
-    words = (labelled.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(
+    words = (labelled.select("labelled_id", "toxic", F.explode(F.array_distinct(F.regexp_extract_all(
         "text", F.lit(WORD), F.lit(0)))).alias("word"))
-        .select("toxic", F.regexp_replace("word", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "").alias("word"))
+        .select("labelled_id", "toxic", F.regexp_replace("word", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "").alias("word"))
         .where(F.length("word").between(3, 40)))
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
     counts = words.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
-    gain = F.col("bad") * F.log((F.col("bad") + 0.5) / (toxic + 1) * (clean + 1) / (F.col("good") + 0.5))
-    best = (counts.where("bad > 1").select("word", gain.alias("gain")).where(F.col("gain") >= LEAST_GAIN)
-            .orderBy(F.desc("gain"), "word").limit(20 * count).collect())
-    table = Landmarks([r.word for r in best])
+    ratio = (F.col("bad") + 0.5) / (toxic + 1) * (clean + 1) / (F.col("good") + 0.5)
+    best = (counts.where((F.col("bad") > 1) & (ratio >= LEAST_RATIO)).select("word", F.log(ratio).alias("gain"), "bad")
+            .where(F.col("gain") * F.col("bad") >= LEAST_GAIN).orderBy(F.desc(F.col("gain") * F.col("bad")), "word").limit(20 * count))
+    rows = best.collect()
+    if not rows:
+        return []
+    number = {r.word: i for i, r in enumerate(rows)}
+    table = Landmarks([r.word for r in rows])
     alike = table.weight.T @ table.weight
-    taken: list[int] = []
-    for number in range(len(best)):
-        if len(taken) < count and alike[number, number] > 0.5 and alike[number, taken].max(initial=0) < 0.95:
-            taken.append(number)
-    return sorted(table.words[i] for i in taken)  # so that words with one stem share a bound
+    # Which toxic documents have which of these words: at most max_labelled lists.
+    found = words.where("toxic").join(F.broadcast(best.select("word")), "word").groupBy("labelled_id").agg(F.collect_set("word").alias("words"))
+    has = np.zeros((toxic, len(rows)), bool)
+    for document, r in enumerate(found.orderBy("labelled_id").collect()):
+        has[document, [number[w] for w in r.words]] = True
+    gain, covered, taken = np.array([r.gain for r in rows]), np.zeros(toxic, int), []
+    usable = alike.diagonal() > 0.5
+    while len(taken) < count:
+        worth = np.where(usable, gain * has[covered < COVER].sum(axis=0), 0)
+        word = int(worth.argmax())
+        if worth[word] < LEAST_GAIN:
+            break
+        taken.append(word)
+        covered += has[:, word]
+        usable &= alike[word] < 0.95
+    return sorted(rows[i].word for i in taken)  # so that words with one stem share a bound
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
                        landmarks: int = LANDMARKS) -> ToxicityModel:
     """Learns landmark words and a machine from labelled documents that aren't held out.
 
-    Landmarks come from all of them, the machine from the ``max_labelled``
-    whose ids hash lowest.  A label only says that something in a document is
-    toxic, so each is represented by the word that the machine of the round
+    A label only says that something in a document is toxic, so each is represented by the word that the machine of the round
     before finds worst; what clean documents were once represented by stays.
     The driver receives one row a document and round.
     """
-    labelled = stored(labelled_texts(documents, labels), "labelled-texts")
+    labelled = stored(labelled_texts(documents, labels, max_labelled), "labelled-texts")
     chosen = Landmarks(choose_landmarks(labelled, landmarks))
     # Coordinates in which dot products are the kernel's values between landmarks.
     values, vectors = np.linalg.eigh(chosen.similarity().astype(np.float64))
@@ -350,8 +369,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_labelled: in
             yield pa.RecordBatch.from_arrays([*known.columns, pa.array(list(similar), pa.list_(pa.float32()))],
                                              [*names, "similar"])
 
-    sample = labelled.select("labelled_id").distinct().orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_labelled)
-    words = stored(labelled.join(F.broadcast(sample), "labelled_id", "left_semi").select(*names, "text").mapInArrow(
+    words = stored(labelled.select(*names, "text").mapInArrow(
         describe, "labelled_id long, toxic boolean, similar array<float>"), "labelled-words")
     model = ToxicityModel(chosen, np.ones(len(chosen.words)), 0.0)
     clean: list[np.ndarray] = []
