@@ -250,19 +250,18 @@ class ToxicityModel:
 
 
 def fit_machine(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-4, steps: int = 100) -> np.ndarray:
-    """Weights of a linear support vector machine, the last one its intercept; both labels weigh the same.
+    """Weights of a linear support vector machine, the last one its intercept; all examples weigh the same.
 
     Minimises the squared hinge loss by Newton steps on the rows inside the margin.
     """
     rows = np.hstack([features, np.ones((len(features), 1))])
     sign = np.where(toxic, 1.0, -1.0)
-    balance = 0.5 / np.where(toxic, max(toxic.sum(), 1), max((~toxic).sum(), 1))
     weights = np.zeros(rows.shape[1])
     ridge = penalty * np.eye(len(weights))
     ridge[-1, -1] = 1e-9
     inside = np.ones(len(rows), bool)
     for _ in range(steps):
-        scaled = rows[inside] * balance[inside, None]
+        scaled = rows[inside] / len(rows)
         target = np.linalg.solve(ridge + scaled.T @ rows[inside], scaled.T @ sign[inside])
         weights = weights + (target - weights) * 0.7
         now = sign * (rows @ weights) < 1
