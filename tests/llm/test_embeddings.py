@@ -1,6 +1,6 @@
 import numpy as np
 
-from tests.llm.test_components import plain
+from tests.test_components import plain
 from tillroll.llm.embeddings import near_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>, label int, component_id string"

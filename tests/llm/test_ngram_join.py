@@ -1,7 +1,7 @@
 import random
 import re
 
-from tests.llm.test_components import plain
+from tests.test_components import plain
 from tillroll.llm.ngram_join import run_similar_documents, similar_documents
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
