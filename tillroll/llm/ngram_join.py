@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +28,11 @@ from tillroll.sources.tables import table_path
 WORDS = 5  # in an n-gram
 FRAGMENTS = 8
 
-# Counters for the frequencies of n-grams, by hash; what is far more common than others stands out.
-COUNTERS = 1 << 18
-COUNTER_PARTS = 64
+# The frequencies of n-grams are counted by the first bits of their hashes: about eight n-grams for each
+# counter, so that what is shared stands out, and at most 2 ** 26 counters, which are broadcast as a byte each.
+COUNTER_BITS = 26
+PART_BITS = 8  # of these, for the part of the counters that one task adds up
+COUNTED_AT_ONCE = 1 << 22
 
 # Up to so many ids (8 MB) of documents to compare are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1 << 20
@@ -63,33 +66,59 @@ def set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def pack_positions(positions: np.ndarray) -> bytes:
+    """Ascending ``positions`` as gaps of one byte each; 255 stands for a step of 255 without a position."""
+    gaps = np.diff(positions, prepend=0)
+    ends = np.cumsum(gaps // 255 + 1)
+    packed = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
+    packed[ends - 1] = gaps % 255
+    return packed.tobytes()
+
+
+def unpack_positions(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
 def _summaries(documents: DataFrame) -> DataFrame:
-    """The size and set id of each document, and from each task its share of the counters."""
+    """The size and set id of each document, and in other rows the counters that the n-grams fall on, by part."""
+    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        positions = np.sort(np.concatenate(hashes)).astype(np.int64)
+        size = 1 << (COUNTER_BITS - PART_BITS)
+        parts = np.unique(positions // size)
+        cuts = np.searchsorted(positions, np.append(parts, 1 << PART_BITS) * size)
+        none = pa.nulls(len(parts), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [none, none, none, pa.array(parts),
+             pa.array([pack_positions(positions[a:b] - p * size) for p, a, b in zip(parts, cuts, cuts[1:], strict=False)], pa.binary())],
+            ["doc_id", "n", "set_id", "part", "positions"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        waiting: list[np.ndarray] = []
         for batch in chunks(batches):
             hashes, bounds = shingle_sets(batch.column("text"))
-            counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            waiting.append((hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.uint32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(set_ids(hashes, bounds)),
                  pa.nulls(batch.num_rows, pa.int64()), pa.nulls(batch.num_rows, pa.binary())],
-                ["doc_id", "n", "set_id", "part", "counts"])
-        if counts.any():
-            none = pa.nulls(COUNTER_PARTS, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array(np.arange(COUNTER_PARTS)), pa.array([c.tobytes() for c in np.split(counts, COUNTER_PARTS)])],
-                ["doc_id", "n", "set_id", "part", "counts"])
+                ["doc_id", "n", "set_id", "part", "positions"])
+            if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
+                yield counted(waiting)
+                waiting = []
+        if waiting:
+            yield counted(waiting)
 
-    return stored(documents.mapInArrow(read, "doc_id long, n long, set_id long, part long, counts binary"), "shingle-sets")
+    return stored(documents.mapInArrow(read, "doc_id long, n long, set_id long, part long, positions binary"), "shingle-sets")
 
 
 class GlobalOrder:
     """The order of all n-grams: by how common their counter is, then by hash."""
 
-    def __init__(self, counts: np.ndarray):
-        self.ranks = np.minimum(np.log2(counts + 1) * 2, 127).astype(np.uint64)
+    def __init__(self, ranks: np.ndarray):
+        self.ranks = ranks
+        self.shift = np.uint64(64 - (len(ranks).bit_length() - 1))
         # Fragments hold equally many n-grams; within a rank, hashes are spread evenly.
-        each = np.bincount(self.ranks.astype(np.int64), counts, 128)
+        each = np.bincount(ranks, minlength=128) * (2 ** (np.arange(128) / 2) - 1)
         before = np.cumsum(each) - each
         wanted = np.arange(1, FRAGMENTS) * each.sum() / FRAGMENTS
         rank = np.searchsorted(before, wanted, side="right") - 1
@@ -97,21 +126,29 @@ class GlobalOrder:
         self.cuts = ((rank + np.clip(share, 0, 1)) * 2.0 ** 56).astype(np.int64)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        rank = self.ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+        rank = self.ranks[(hashes >> self.shift).astype(np.int64)].astype(np.uint64)
         return ((rank << np.uint64(56)) | (hashes >> np.uint64(8))).view(np.int64)
 
 
-def _global_order(summaries: DataFrame) -> GlobalOrder:
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": [total.tobytes()]})
+def _global_order(summaries: DataFrame) -> Broadcast[GlobalOrder]:
+    total = summaries.agg(F.sum("n")).first()[0] or 0
+    bits = min(max((total // 8).bit_length(), PART_BITS), COUNTER_BITS)
+    size = 1 << (bits - PART_BITS)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            part = batch.column("part")[:1]
+            for packed in batch.column("positions"):
+                counts += np.bincount(unpack_positions(packed.as_py()) >> (COUNTER_BITS - bits), minlength=size)
+        ranks = np.minimum(np.log2(counts + 1) * 2, 127).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([part, pa.array([ranks.tobytes()])], ["part", "ranks"])
 
-    rows = (summaries.where("part is not null").select("part", "counts").groupBy("part")
-            .applyInArrow(add, "part long, counts binary").collect())
-    counts = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.int64)
-    for row in rows:
-        counts[row.part] = np.frombuffer(row.counts, np.int64)
-    return GlobalOrder(counts.ravel())
+    ranks = np.zeros((1 << PART_BITS, size), np.uint8)
+    for row in (summaries.where("part is not null").select("part", "positions").groupBy("part")
+                .applyInArrow(add, "part long, ranks binary").toLocalIterator()):
+        ranks[row.part] = np.frombuffer(row.ranks, np.uint8)
+    return summaries.sparkSession.sparkContext.broadcast(GlobalOrder(ranks.ravel()))
 
 
 def _ordered_sets(batch: pa.RecordBatch, order: GlobalOrder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,14 +164,12 @@ def _rare_count(n: Column) -> Column:
     return F.floor(n / 5) + 1
 
 
-def _rare_keys(documents: DataFrame, order: GlobalOrder) -> DataFrame:
+def _rare_keys(documents: DataFrame, order: Broadcast[GlobalOrder]) -> DataFrame:
     """The rarest fifth of each different set: ``key``, ``set_id``, size ``n`` and ``place`` in the order."""
-    shared = documents.sparkSession.sparkContext.broadcast(order)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of this partition
         for batch in chunks(batches):
-            keys, bounds, ids = _ordered_sets(batch, shared.value)
+            keys, bounds, ids = _ordered_sets(batch, order.value)
             n = np.diff(bounds)
             new = np.zeros(len(ids), bool)
             new[np.unique(ids, return_index=True)[1]] = True
@@ -150,15 +185,13 @@ def _rare_keys(documents: DataFrame, order: GlobalOrder) -> DataFrame:
     return documents.select("text").mapInArrow(read, "key long, set_id long, n int, place int")
 
 
-def _fragments(documents: DataFrame, order: GlobalOrder) -> DataFrame:
+def _fragments(documents: DataFrame, order: Broadcast[GlobalOrder]) -> DataFrame:
     """The sets of ``documents``, cut at the fragments' borders: ``set_id``, ``fragment``, ``keys``."""
-    shared = documents.sparkSession.sparkContext.broadcast(order)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            keys, bounds, ids = _ordered_sets(batch, shared.value)
+            keys, bounds, ids = _ordered_sets(batch, order.value)
             text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            cell = text * FRAGMENTS + np.searchsorted(shared.value.cuts, keys, side="right")
+            cell = text * FRAGMENTS + np.searchsorted(order.value.cuts, keys, side="right")
             cells, begin = np.unique(cell, return_index=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[cells // FRAGMENTS]), pa.array(cells % FRAGMENTS),
@@ -193,7 +226,7 @@ def _still_possible(pairs: DataFrame, rare: DataFrame) -> DataFrame:
         9 * (shared + left) >= 4 * (F.col("na") + F.col("nb"))).select("a", "b", "na", "nb")
 
 
-def _linked(pairs: DataFrame, rare: DataFrame, documents: DataFrame, sets: DataFrame, order: GlobalOrder) -> DataFrame:
+def _linked(pairs: DataFrame, rare: DataFrame, documents: DataFrame, sets: DataFrame, order: Broadcast[GlobalOrder]) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``, ``na``, ``nb``) whose partial overlaps sum to the similarity."""
     pairs = stored(_still_possible(pairs, rare), "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
