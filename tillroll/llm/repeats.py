@@ -1,7 +1,7 @@
 """Removing passages that repeat across documents, found with suffix arrays.
 
 Equal stretches of 50 bytes must meet in one task without any task seeing all
-text.  Each stretch is therefore sent where its anchor goes: the stretch of 32
+text.  Each stretch is therefore sent where its anchor goes: the stretch of 24
 bytes in it with the smallest hash.  Neighbouring stretches mostly share their
 anchor and travel as one segment, and only anchors found in different texts
 travel at all.
@@ -31,7 +31,7 @@ from tillroll.llm.text import chunks, mix, take_ragged, utf8
 from tillroll.sources.tables import table_path
 
 LENGTH = 50  # bytes of a repeated stretch
-ANCHOR = 32
+ANCHOR = 24
 LONGEST_SEGMENT = LENGTH + 2 * (LENGTH - ANCHOR)
 
 BUCKET_BYTES = 8 << 20  # of text, for which one task compares anchors and segments
@@ -163,9 +163,9 @@ def may_repeat(data: np.ndarray, start: np.ndarray, length: np.ndarray, anchor:
 
 
 def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """``text_id`` and those anchors of each text that another text has too, in parts.
+    """``text_id`` and ``anchor`` for the anchors of each text that another text has too.
 
-    ``common`` has the anchors that occur more than ``COMMON`` times, ``anchors`` the others.
+    ``common`` tells whether the anchor occurs more than ``COMMON`` times.
     """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal texts of this partition
@@ -195,17 +195,10 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         common = np.repeat(times > COMMON, times)
         shared = np.repeat(text[first] != text[last], times)
         shared[1:] &= (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])  # once for each text
-        anchor, text, common = anchor[shared], text[shared], common[shared]
-        order = np.argsort(text, kind="stable")
-        anchor, common = anchor[order], common[order]
-        ids, number = np.unique(text[order], return_inverse=True)
-        lists = [pa.ListArray.from_arrays(
-            pa.array(np.append(0, np.cumsum(np.bincount(number[part], minlength=len(ids)))).astype(np.int32)), pa.array(anchor[part]))
-            for part in (~common, common)]
-        return pa.table([pa.array(ids), *lists], ["text_id", "anchors", "common"])
+        return pa.table([pa.array(x[shared]) for x in (text, anchor, common)], ["text_id", "anchor", "common"])
 
     return (texts.select("text_id", "text").mapInArrow(collect, "bucket long, anchors binary, texts binary")
-            .groupBy("bucket").applyInArrow(compare, "text_id long, anchors array<long>, common array<long>"))
+            .groupBy("bucket").applyInArrow(compare, "text_id long, anchor long, common boolean"))
 
 
 def _asked_runs(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -385,7 +378,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     owners = known.groupBy("text_id").agg(F.min("doc_id").alias("owner"))
 
     shared = stored(_shared_anchors(texts, buckets), "shared-anchors")
-    asked = shared.groupBy("text_id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("anchors", "common"))).join(owners, "text_id")
+    asked = shared.groupBy("text_id").agg(
+        F.collect_list(F.when(~F.col("common"), F.col("anchor"))).alias("anchors"),
+        F.collect_list(F.when(F.col("common"), F.col("anchor"))).alias("common")).join(owners, "text_id")
     asked = stored(asked.select(F.col("owner").alias("doc_id"), "anchors", "common"), "asked-anchors")
 
     def with_anchors(column: str) -> DataFrame:
