@@ -65,7 +65,7 @@ def test_a_passage_in_very_many_documents(make_documents):
     assert report(without_repeats(documents, repeated_passages(documents))) == brute_force(rows)
     # All segments with one anchor are sorted together: they must fit one block.
     texts = documents.withColumn("text_id", F.col("doc_id"))
-    asked = _shared_anchors(texts, 1).select("text_id", "anchors")
+    asked = _shared_anchors(texts, 1).where("not common").groupBy("text_id").agg(F.collect_list("anchor").alias("anchors"))
     sizes = {}
     for row in _segments(texts.join(asked, "text_id"), 1).collect():
         for anchor, length in zip(np.frombuffer(row.anchors, np.int64).tolist(), np.frombuffer(row.lengths, np.int64).tolist(), strict=True):
