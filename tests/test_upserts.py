@@ -49,6 +49,28 @@ def test_latest_record_wins(spark):
     assert got == [(1, "Second", 2.5, 4), (2, "Keep", 7.0, 2), (3, "New", 0.5, 0)]
 
 
+def test_merges_go_on_from_the_last_version(spark, tmp_path):
+    base = spark.createDataFrame([(1, "Old", 5.0, 1), (1, "Old", 5.0, 1), (2, "Keep", 7.0, 2)],
+                                 "id bigint, name string, price double, number_of_products int")
+    day = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+
+    def landing(*lines):
+        return spark.createDataFrame(lines, "source_file string, line_no bigint, feed string, received_at timestamp, line string")
+
+    # Made-up product feeds of two days, each with a rejected line.
+    first = landing(("a.tsv", 1, "products", day[0], "1\tFirst\t1.5\t3"), ("a.tsv", 2, "products", day[0], "3\tNew\t2\t0"),
+                    ("a.tsv", 3, "products", day[0], "4\tBad\tinf\t9"))
+    second = landing(("b.tsv", 1, "products", day[1], "1\tSecond\t2.5\t4"), ("b.tsv", 2, "products", day[1], "no id"))
+    expected = [(1, "Second", 2.5, 4), (2, "Keep", 7.0, 2), (3, "New", 2.0, 0)]
+    for name, feeds in {"in order": (first, second), "late": (second, first), "again": (first, second, first, second)}.items():
+        root = str(tmp_path / name)
+        for feed in feeds:
+            merged = U.merge_into_stored(spark, root, base, feed, "products")
+        assert sorted(map(tuple, merged.collect())) == expected, name
+        lines = spark.read.parquet(f"{root}/quarantine").select("source_file", "line_no").collect()
+        assert sorted(map(tuple, lines)) == [("a.tsv", 3), ("b.tsv", 2)], name
+
+
 def _daily_spend_expected(spark, t, landing):
     feed = accepted(parse_strict(landing, "orders")).select(*t.order_lines.columns)
     return U.daily_spend_rows(t.order_lines.unionByName(feed), t.products).drop("month")

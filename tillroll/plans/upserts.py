@@ -4,7 +4,8 @@
   shipment table: per id the latest record (by arrival time, then file, then
   line) replaces every stored row of that id.  The latest record is picked by
   a partial ``max_by`` aggregate, so an id with many records never gathers in
-  one task.  The merged table is written as a new table version.
+  one task.  The merged table is written as a new table version, on which the
+  next merge builds.
 * ``refresh_daily_spend`` keeps a stored per-customer daily spend table
   current by folding in the accepted records of feed files not applied yet.
 """
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import amount
 from tillroll.operators.enrich import prices_by_product
 from tillroll.operators.merge import latest_per_key, upsert
-from tillroll.operators.store import read_existing, read_version, write_table, write_version
+from tillroll.operators.store import latest_version, read_existing, read_version, write_table, write_version
 from tillroll.session import fresh_dir
 from tillroll.sources.feed import accepted, parse_permissive, parse_strict, rejected
-from tillroll.sources.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, SHIPMENTS
+from tillroll.sources.schemas import CUSTOMERS, FEEDS, ORDER_LINES, PRODUCTS, SHIPMENTS
 from tillroll.plans.ingest import permissive_sql, strict_parse_sql
 from tillroll.sources.tables import Tables
 
@@ -36,50 +37,75 @@ def merge_feed_records(base: DataFrame, records: DataFrame, columns: list[str],
     return upsert(base.select(*columns), latest, key)
 
 
+def feed_records(landing: DataFrame, feed: str) -> DataFrame:
+    """The records of ``feed`` that may replace stored rows, with their arrival.
+
+    Shipment lines are read permissively: records with an id count, NULL fields included.
+    """
+    if feed == "orders_info":
+        return parse_permissive(landing, feed).where(F.col("id").isNotNull())
+    return accepted(parse_strict(landing, feed))
+
+
 def upsert_customers_from_feed(customers: DataFrame, landing: DataFrame) -> DataFrame:
-    records = accepted(parse_strict(landing, "customers"))
-    return merge_feed_records(customers, records, CUSTOMERS.fieldNames())
+    return merge_feed_records(customers, feed_records(landing, "customers"), CUSTOMERS.fieldNames())
 
 
 def upsert_products_from_feed(products: DataFrame, landing: DataFrame) -> DataFrame:
-    records = accepted(parse_strict(landing, "products"))
-    return merge_feed_records(products, records, PRODUCTS.fieldNames())
+    return merge_feed_records(products, feed_records(landing, "products"), PRODUCTS.fieldNames())
 
 
 def upsert_shipments_from_feed(shipments: DataFrame, landing: DataFrame) -> DataFrame:
-    """Shipment feed lines are read permissively; records with an id replace
-    stored rows, NULL fields included."""
-    records = parse_permissive(landing, "orders_info").where(F.col("id").isNotNull())
-    return merge_feed_records(shipments, records, SHIPMENTS.fieldNames())
+    return merge_feed_records(shipments, feed_records(landing, "orders_info"), SHIPMENTS.fieldNames())
+
 
+def merge_into_stored(spark: SparkSession, root: str, first: DataFrame, landing: DataFrame, feed: str) -> DataFrame:
+    """Merges ``feed`` into the table kept under ``root``, as a new version, and returns that.
 
-def _run_upsert(spark: SparkSession, merged: DataFrame, landing: DataFrame, feed: str | None,
-                purpose: str, root: str | None) -> DataFrame:
-    """Writes ``merged`` as a new version of the table under ``root`` (default: a
-    new folder), quarantines the feed's rejected lines, and returns the new version."""
-    root = root or fresh_dir(spark, purpose)
-    if feed is not None:
-        write_table(rejected(parse_strict(landing, feed)), posixpath.join(root, "quarantine"))
-    version = write_version(merged, posixpath.join(root, "table"))
-    return read_version(spark, posixpath.join(root, "table"), version)
+    The merge goes on from the last version; ``first`` is the table to begin
+    with when there is none.  Versions keep when each row's record arrived
+    (``arrived``, NULL for rows of ``first``), so feeds may come in any order
+    or twice: an older record never replaces a newer one.  Rejected lines of
+    strictly read feeds are added to ``quarantine``, each once.
+    """
+    columns = FEEDS[feed].fieldNames()
+    table = posixpath.join(root, "table")
+    if latest_version(spark, table) is None:
+        stored = first.select(*columns)
+    else:
+        stored = read_version(spark, table)
+    arrival = F.struct(*ARRIVAL_ORDER)
+    if "arrived" not in stored.columns:
+        stored = stored.withColumn("arrived", F.when(F.lit(False), F.struct(
+            *[F.lit(None).cast(landing.schema[c].dataType).alias(c) for c in ARRIVAL_ORDER])))
+    latest = latest_per_key(feed_records(landing, feed).withColumn("arrived", arrival), "id", [*columns, "arrived"], ["arrived"])
+    seen = stored.where("arrived is not null").select("id", F.col("arrived").alias("seen"))
+    newer = latest.join(seen, "id", "left").where("seen is null or arrived > seen").select(*columns, "arrived")
+
+    if feed != "orders_info":
+        quarantine = posixpath.join(root, "quarantine")
+        lines = rejected(parse_strict(landing, feed))
+        known = read_existing(spark, quarantine)
+        if known is not None:
+            lines = lines.join(known.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti").select(*lines.columns)
+        write_table(lines, quarantine, mode="append")
+    version = write_version(upsert(stored, newer, "id"), table)
+    return read_version(spark, table, version).select(*columns)
 
 
 def run_upsert_customers_from_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return _run_upsert(spark, upsert_customers_from_feed(t.customers, t.landing), t.landing,
-                       "customers", "customers-merge", root)
+    return merge_into_stored(spark, root or fresh_dir(spark, "customers-merge"), t.customers, t.landing, "customers")
 
 
 def run_upsert_products_from_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return _run_upsert(spark, upsert_products_from_feed(t.products, t.landing), t.landing,
-                       "products", "products-merge", root)
+    return merge_into_stored(spark, root or fresh_dir(spark, "products-merge"), t.products, t.landing, "products")
 
 
 def run_upsert_shipments_from_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return _run_upsert(spark, upsert_shipments_from_feed(t.shipments, t.landing), t.landing,
-                       None, "shipments-merge", root)
+    return merge_into_stored(spark, root or fresh_dir(spark, "shipments-merge"), t.shipments, t.landing, "orders_info")
 
 
 # --- incremental daily spend ---------------------------------------------------
