@@ -10,12 +10,16 @@ execution splits.  Callers that know a side is small pass ``broadcast=True``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 # Row bound under which a dimension may be broadcast by ``broadcast_if_bounded``.
 BROADCAST_MAX_ROWS = 2_000_000
+# Rows that one task groups, see ``in_bounded_parts``.
+MAX_PART_ROWS = 500_000
 
 
 def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
@@ -35,6 +39,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return df
 
 
+def in_bounded_parts(df: DataFrame, rows: int, *keys: str, max_rows: int | None = None) -> DataFrame:
+    """``df``, of about ``rows`` rows, partitioned by ``keys`` into parts of about ``max_rows``.
+
+    The number of parts grows with the data, so a grouping by ``keys`` (and
+    more) needs the same memory per task at every size.  Without it, adaptive
+    execution merges partitions by their compressed bytes, which may hold
+    millions of groups.
+    """
+    parts = math.ceil(rows / (max_rows or MAX_PART_ROWS))
+    return df.repartition(max(parts, df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def dimension(df: DataFrame, key_as: str, columns: dict[str, str]) -> DataFrame:
     """Selects ``id`` as ``key_as`` and renames ``columns`` (old -> new) so
     joined columns never clash with the fact table's."""

@@ -7,32 +7,41 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.devices import device_type
 from tillroll.functions.money import amount
-from tillroll.operators.enrich import with_product
+from tillroll.operators.enrich import in_bounded_parts, with_product
 from tillroll.plans.reports import DELIVERED, DEVICE_TYPE_SQL
 from tillroll.sources.tables import Tables
 
+SUBSETS = 8  # of (month, type, city)
+
 
 def sales_cube(order_lines: DataFrame, products: DataFrame, shipments: DataFrame, status: str = DELIVERED) -> DataFrame:
     """One row for each combination of values of each subset of (month, type, city).
 
     ``all_months``, ``all_types`` and ``all_cities`` tell a subtotal from a real
-    NULL.  Lines are summed up per customer first, so that the eight subsets
-    are formed from far fewer rows and still count each customer once.
+    NULL.  All lines of a customer are brought to one task, which sums them up
+    for each of the eight subsets.  So each customer is counted once without
+    shuffling eight rows for every line.
     """
+    delivered = order_lines.where(F.col("status") == status)
     cities = (shipments.groupBy(F.col("id").alias("order_id"))
               .agg(F.min(F.lower(F.trim("delivery_city"))).alias("city")))
-    sold = (with_product(order_lines.where(F.col("status") == status), products, {"name": "name", "price": "price"})
-            .join(cities, "order_id", "left")
-            .groupBy(F.trunc("order_date", "month").alias("month"), device_type(F.col("name")).alias("type"), "city", "customer_id")
-            .agg(F.count("*").alias("lines"), F.sum("number_of_products").alias("quantity"), F.sum(amount()).alias("revenue")))
-    return (sold.cube("month", "type", "city")
-            .agg(F.grouping("month").alias("m"), F.grouping("type").alias("t"), F.grouping("city").alias("c"),
-                 F.sum("lines").alias("lines"), F.count_distinct("customer_id").alias("customers"),
-                 F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
-            .select("month", "type", "city", (F.col("m") == 1).alias("all_months"), (F.col("t") == 1).alias("all_types"),
-                    (F.col("c") == 1).alias("all_cities"), "lines", "customers", "quantity", "revenue")
-            # Without any sale there is no grand total either.
-            .where(F.col("lines").isNotNull()))
+    sold = (with_product(delivered, products, {"name": "name", "price": "price"})
+            .join(cities.hint("shuffle_hash"), "order_id", "left")
+            .select(F.trunc("order_date", "month").alias("month"), device_type(F.col("name")).alias("type"), "city", "customer_id",
+                    "number_of_products", amount().alias("amount")))
+    by_customer = (in_bounded_parts(sold, SUBSETS * delivered.count(), "customer_id")
+                   .groupBy("month", "type", "city", "customer_id")
+                   .agg(F.count("*").alias("lines"), F.sum("number_of_products").alias("quantity"), F.sum("amount").alias("revenue")))
+    summed_over = {name: F.col("subset").bitwiseAND(F.lit(1 << i)) != 0 for i, name in enumerate(("month", "type", "city"))}
+    keys = ["subset", *summed_over]
+    sums = [F.sum(name).alias(name) for name in ("lines", "quantity", "revenue")]
+    return (by_customer.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(SUBSETS - 1))))
+            .select("subset", *[F.when(~over, F.col(name)).alias(name) for name, over in summed_over.items()],
+                    "customer_id", "lines", "quantity", "revenue")
+            .groupBy(*keys, "customer_id").agg(*sums)
+            .groupBy(*keys).agg(F.count("customer_id").alias("customers"), *sums)
+            .select("month", "type", "city", summed_over["month"].alias("all_months"), summed_over["type"].alias("all_types"),
+                    summed_over["city"].alias("all_cities"), "lines", "customers", "quantity", "revenue"))
 
 
 def run_sales_cube_by_month_type_city(spark: SparkSession, data_dir: str) -> DataFrame:
