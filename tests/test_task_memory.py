@@ -15,3 +15,13 @@ def largest_part(df):
 
 def test_sales_cube_shuffles_no_row_once_for_each_subset(spark, sf_tiny):
     assert "Expand" not in plan_text(sales_cube.run_sales_cube_by_month_type_city(spark, sf_tiny))
+
+
+def test_orphans_are_found_without_sorting_lines(spark, sf_tiny, monkeypatch):
+    t = Tables(spark, sf_tiny)
+    expected = sorted(map(str, quality.orphan_order_lines(t.order_lines, t.customers, t.products).collect()))
+    bounded = enrich.broadcast_if_bounded
+    monkeypatch.setattr(quality, "broadcast_if_bounded", lambda df: bounded(df, max_rows=0), raising=False)
+    orphans = quality.orphan_order_lines(t.order_lines, t.customers, t.products)
+    assert "ShuffledHashJoin" in plan_text(orphans)
+    assert sorted(map(str, orphans.collect())) == expected

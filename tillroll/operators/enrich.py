@@ -31,12 +31,13 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
 
     The proof is a distributed count (a partial aggregate; for a Parquet table
     without filters it is answered from file metadata), so it costs little
-    even on a large table.  Larger tables are returned unhinted and joined by
-    shuffle.
+    even on a large table.  Larger tables are joined by shuffle, as the
+    side that is hashed: sorting both sides would hold each task's share of the
+    fact table in memory, hashing only its share of the dimension.
     """
     if df.count() <= max_rows:
         return F.broadcast(df)
-    return df
+    return df.hint("shuffle_hash")
 
 
 def in_bounded_parts(df: DataFrame, rows: int, *keys: str, max_rows: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.enrich import distinct_keys
+from tillroll.operators.enrich import broadcast_if_bounded, distinct_keys
 from tillroll.operators.store import write_table
 from tillroll.session import fresh_dir
 from tillroll.sources.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, SHIPMENTS
@@ -29,8 +29,8 @@ def _known(keys: DataFrame, key: str, flag: str) -> DataFrame:
 def orphan_order_lines(order_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose customer or product id matches no register or catalogue row
     (a NULL id counts as missing), with one flag per side."""
-    known_customers = _known(distinct_keys(customers, "id", "customer_id"), "customer_id", "_kc")
-    known_products = _known(distinct_keys(products, "id", "product_id"), "product_id", "_kp")
+    known_customers = broadcast_if_bounded(_known(distinct_keys(customers, "id", "customer_id"), "customer_id", "_kc"))
+    known_products = broadcast_if_bounded(_known(distinct_keys(products, "id", "product_id"), "product_id", "_kp"))
     flagged = (order_lines.join(known_customers, "customer_id", "left")
                .join(known_products, "product_id", "left")
                .select(*ORDER_LINES.fieldNames(),
