@@ -25,3 +25,10 @@ def test_orphans_are_found_without_sorting_lines(spark, sf_tiny, monkeypatch):
     orphans = quality.orphan_order_lines(t.order_lines, t.customers, t.products)
     assert "ShuffledHashJoin" in plan_text(orphans)
     assert sorted(map(str, orphans.collect())) == expected
+
+
+def test_large_dimensions_are_hashed_not_sorted(spark, sf_tiny, monkeypatch):
+    bounded = enrich.broadcast_if_bounded
+    monkeypatch.setattr(operator_jobs, "broadcast_if_bounded", lambda df: bounded(df, max_rows=0))
+    plan = plan_text(operator_jobs.join_broadcast_star(spark, sf_tiny))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
