@@ -32,3 +32,8 @@ def test_large_dimensions_are_hashed_not_sorted(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(operator_jobs, "broadcast_if_bounded", lambda df: bounded(df, max_rows=0))
     plan = plan_text(operator_jobs.join_broadcast_star(spark, sf_tiny))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_distinct_lines_are_found_in_bounded_parts(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(enrich, "MAX_PART_ROWS", 100, raising=False)
+    assert largest_part(quality.dedupe_order_lines(Tables(spark, sf_tiny).order_lines)) < 200

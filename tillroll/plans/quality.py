@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.enrich import broadcast_if_bounded, distinct_keys
+from tillroll.operators.enrich import broadcast_if_bounded, distinct_keys, in_bounded_parts
 from tillroll.operators.store import write_table
 from tillroll.session import fresh_dir
 from tillroll.sources.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, SHIPMENTS
@@ -82,7 +82,7 @@ def namesake_customers(customers: DataFrame) -> DataFrame:
 
 def dedupe_order_lines(order_lines: DataFrame) -> DataFrame:
     """The distinct rows of the order lines (NULL equal to NULL)."""
-    return order_lines.distinct()
+    return in_bounded_parts(order_lines, order_lines.count(), *order_lines.columns).distinct()
 
 
 def customers_without_orders(customers: DataFrame, order_lines: DataFrame) -> DataFrame:
