@@ -37,3 +37,9 @@ def test_large_dimensions_are_hashed_not_sorted(spark, sf_tiny, monkeypatch):
 def test_distinct_lines_are_found_in_bounded_parts(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(enrich, "MAX_PART_ROWS", 100, raising=False)
     assert largest_part(quality.dedupe_order_lines(Tables(spark, sf_tiny).order_lines)) < 200
+
+
+def test_spend_is_summed_in_bounded_parts(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(enrich, "MAX_PART_ROWS", 100, raising=False)
+    t = Tables(spark, sf_tiny)
+    assert largest_part(analytics.spend_by_customer_product_id(t.order_lines, t.products)) < 200

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.devices import device_type
 from tillroll.functions.money import amount
 from tillroll.functions.text import labelled_line
-from tillroll.operators.enrich import BROADCAST_MAX_ROWS, distinct_keys, prices_by_product, with_product
+from tillroll.operators.enrich import BROADCAST_MAX_ROWS, broadcast_if_bounded, distinct_keys, in_bounded_parts, prices_by_product, with_product
 from tillroll.operators.periods import milestone_periods
 from tillroll.operators.ranking import rank_descending, running_total_with_ties
 from tillroll.operators.store import write_table
@@ -111,7 +111,10 @@ def shipment_periods_by_order(shipments: DataFrame, order_lines: DataFrame, stat
 
 def spend_by_customer_product_id(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """All-time amount and matches per customer id and product id."""
-    return (_priced(order_lines, products, "inner")
+    priced = (order_lines.join(broadcast_if_bounded(prices_by_product(products)), "product_id")
+              .select("customer_id", "product_id", amount("number_of_products", "price_total").alias("line_amount"),
+                      F.col("catalog_rows").alias("matches")))
+    return (in_bounded_parts(priced, order_lines.count(), "customer_id", "product_id")
             .groupBy("customer_id", "product_id")
             .agg(F.sum("line_amount").alias("total_price"), F.sum("matches").cast("bigint").alias("lines")))
 
