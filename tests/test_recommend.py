@@ -47,3 +47,20 @@ def test_customers_who_bought_nearly_everything(spark, monkeypatch):
     del bought[2]  # nothing is left to suggest
     check_lists(found, bought, catalogue)
     assert R.recommend(spark.createDataFrame([], ORDER_LINES), products).collect() == []
+
+
+def test_bought_products_are_written_once(spark, data_root, tmp_path, monkeypatch):
+    """What is written grows with the products bought, not with the steps that look at them."""
+    rows, keep = {}, R.stored
+
+    def counted(df, purpose):
+        table = keep(df, purpose)
+        rows[purpose] = rows.get(purpose, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(R, "stored", counted)
+    t = Tables(spark, f"{data_root}/sf0.01")
+    R.run_recommend_products(spark, t.data_dir, root=str(tmp_path))
+    pairs = t.order_lines.where("customer_id is not null").join(t.products.selectExpr("id as product_id"), "product_id", "left_semi")
+    bought = pairs.select("customer_id", "product_id").distinct().count()
+    assert rows["bought-products"] == bought and rows["bought-places"] < bought
